@@ -43,7 +43,8 @@ CANDIDATE_COLUMNS = KEY + ["day", "name", "latitude", "longitude"]
 
 
 def _as_date(d) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
+    day = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+    return F.lit(day.isoformat()).cast("date")
 
 
 def _top1(df: DataFrame, keys: list, order: list[Column]) -> DataFrame:

@@ -43,7 +43,8 @@ def as_date(d) -> dt.date:
 
 def rows_in_days(staged: DataFrame, feed: fd.Feed, first, last) -> DataFrame:
     """Staged rows whose event time falls on ``first``..``last``, with ``event_ts``."""
-    lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
+    lo = F.lit(as_date(first).isoformat()).cast("date")
+    hi = F.lit(as_date(last).isoformat()).cast("date")
     df = staged
     if "event_date" in staged.columns:
         df = df.where(F.col("event_date").between(lo, hi))

@@ -24,9 +24,12 @@ from urbanmove.sources.landing import read_landed
 
 def number_in_file_order(rows: DataFrame, start_after: int = 0) -> DataFrame:
     """Add ``record_id``: 1-based line order across files sorted by path,
-    continuing above ``start_after``."""
-    tagged = rows.select("*", F.col("_metadata.file_path").alias("__file"),
-                         F.monotonically_increasing_id().alias("__pos"))
+    continuing above ``start_after``.  The file path is taken from a
+    ``__file`` column when present (streams tag it before batching), else
+    from the scan's file metadata."""
+    if "__file" not in rows.columns:
+        rows = rows.select("*", F.col("_metadata.file_path").alias("__file"))
+    tagged = rows.select("*", F.monotonically_increasing_id().alias("__pos"))
     per_file = tagged.groupBy("__file").agg(F.min("__pos").alias("__base"),
                                             F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
