@@ -11,17 +11,15 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
     builder = (SparkSession.builder.master("local[4]")
+               .config("spark.checkpoint.dir", folder)
                .appName("urbanmove-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "America/New_York"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,9 +1,9 @@
 """Event-time parsing for the feeds' text layouts.
 
 Times are local clock times with no zone, so they are read into
-``timestamp_ntz`` from their parts with ``try_make_timestamp_ntz``: the
-result never depends on the session time zone, impossible dates such as
-February 30 give NULL, and nothing raises on junk text.
+``timestamp_ntz``: the result never depends on the session time zone,
+impossible dates such as February 30 give NULL, and nothing raises on junk
+text.
 """
 
 from __future__ import annotations
@@ -13,46 +13,28 @@ from pyspark.sql import functions as F
 
 from urbanmove.sources import feeds as fd
 
-# Regular expressions of each layout; groups are year, month, day, hour,
-# minute, optional second and optional fraction in the order given below.
-_MDY = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?)?$"
-_YMD_MIN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_YMD_SEC = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-# layout -> (pattern, group of year, month, day, hour, minute, second, fraction)
+# Strict pattern of each layout and, where the text is not already in the
+# year-first form Spark casts, the replacement that rewrites it into that form.
 _LAYOUTS = {
-    fd.MDY_MINUTES: (_MDY, 3, 1, 2, 4, 5, 6, None),
-    fd.ISO: (_ISO, 1, 2, 3, 4, 5, 6, 7),
-    fd.YMD_MINUTES: (_YMD_MIN, 1, 2, 3, 4, 5, 6, None),
-    fd.YMD_SECONDS: (_YMD_SEC, 1, 2, 3, 4, 5, 6, None),
+    fd.MDY_MINUTES: (r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$",
+                     "$3-$1-$2 $4:$5$6"),
+    fd.ISO: (r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$", None),
+    fd.YMD_MINUTES: (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}(:\d{2})?$", None),
+    fd.YMD_SECONDS: (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", None),
 }
 
 
-def _part(text: Column, pattern: str, group: int | None) -> Column:
-    if group is None:
-        return F.lit(None).cast("string")
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
-
-
 def parse_local_time(text: Column, layout: str) -> Column:
     """Read ``text`` in ``layout`` as ``timestamp_ntz``; NULL when unreadable.
 
-    Seconds are kept; a missing seconds field reads as 0.  Hours above 23,
-    minutes or seconds above 59 and impossible calendar dates give NULL.
+    A strict pattern gates the text, a single rewrite puts month-first text
+    into year-first order, and a try-cast to ``timestamp_ntz`` reads it:
+    seconds are kept (a missing seconds field reads as 0), and hours above
+    23, minutes or seconds above 59 and impossible dates give NULL.
     """
-    pattern, gy, gm, gd, gh, gmi, gs, gf = _LAYOUTS[layout]
-    year = _part(text, pattern, gy).cast("int")
-    month = _part(text, pattern, gm).cast("int")
-    day = _part(text, pattern, gd).cast("int")
-    hour = F.coalesce(_part(text, pattern, gh).cast("int"), F.lit(0))
-    minute = F.coalesce(_part(text, pattern, gmi).cast("int"), F.lit(0))
-    second = F.coalesce(_part(text, pattern, gs).cast("int"), F.lit(0))
-    fraction = F.coalesce(F.concat(F.lit("0"), _part(text, pattern, gf)).cast("decimal(10,9)"),
-                          F.lit(0).cast("decimal(10,9)"))
-    seconds = (second.cast("decimal(12,9)") + fraction).cast("decimal(16,6)")
-    valid = text.rlike(pattern) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    pattern, rewrite = _LAYOUTS[layout]
+    canonical = text if rewrite is None else F.regexp_replace(text, pattern, rewrite)
+    return F.when(text.rlike(pattern), canonical.try_cast("timestamp_ntz"))
 
 
 def event_time(feed: fd.Feed) -> Column:

@@ -10,7 +10,7 @@ backfilling every day of the quarter) without writing them.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,26 +24,40 @@ CITY_IDS = (1, 2)
 SUM_TYPE = "decimal(38,4)"
 
 
-@dataclass
 class QuarterFacts:
-    taxi: DataFrame
-    bike: DataFrame
-    weather: DataFrame
-    stations: DataFrame
-    first: object
-    last: object
+    """Facts of every day of ``first``..``last`` computed from staged feeds.
+
+    Each table is planned on first use, so a taxi-only report never builds
+    the station history and the history is written once however many bike
+    reports use it.
+    """
+
+    def __init__(self, feeds: Feeds, first, last):
+        self.feeds, self.first, self.last = feeds, first, last
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return station_history(self.feeds, self.first, self.last)
+
+    @cached_property
+    def taxi(self) -> DataFrame:
+        return facts.taxi_trips(self.feeds["dc_taxi"], self.feeds["ny_taxi"], self.first,
+                                self.last)
+
+    @cached_property
+    def bike(self) -> DataFrame:
+        return facts.bike_trips(self.feeds["dc_bike"], self.feeds["ny_bike"], self.stations,
+                                self.first, self.last)
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return facts.weather_readings(self.feeds["weather_hist"], self.first, self.last)
 
 
 def quarter_facts(spark: SparkSession, source_dir: str, first=QUARTER_FIRST,
                   last=QUARTER_LAST) -> QuarterFacts:
     """Facts of every day of ``first``..``last`` and the station history."""
-    feeds = Feeds.from_folder(spark, source_dir)
-    hist = station_history(feeds, first, last)
-    return QuarterFacts(
-        taxi=facts.taxi_trips(feeds["dc_taxi"], feeds["ny_taxi"], first, last),
-        bike=facts.bike_trips(feeds["dc_bike"], feeds["ny_bike"], hist, first, last),
-        weather=facts.weather_readings(feeds["weather_hist"], first, last),
-        stations=hist, first=first, last=last)
+    return QuarterFacts(Feeds.from_folder(spark, source_dir), first, last)
 
 
 def _lit_date(d) -> Column:

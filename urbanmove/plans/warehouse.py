@@ -172,7 +172,13 @@ class Warehouse:
         ``df``'s rows; other days are untouched.  ``df`` must only hold days of
         the range."""
         cols = self.schema_of(table).fieldNames()
-        rows = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.select(*cols)
+        if len(days_between(first, last)) > 1:
+            # Contiguous (day, id) ranges per task: a task writes files for
+            # one or two days instead of every day, and a large day still
+            # spreads over several tasks.
+            rows = rows.repartitionByRange("date_id", "id")
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             present = {r["date_id"] for r in rows.groupBy("date_id").count().collect()}
             if present:

@@ -4,7 +4,8 @@ Jobs that write (landing, staging, warehouse loads) and plans that cut
 lineage use the folder the cluster names in ``spark.checkpoint.dir``, a
 location every executor can reach.  Only a local-mode session without that
 setting gets a fresh temporary folder, which is then set as the session's
-checkpoint folder.
+checkpoint folder.  (``spark.checkpoint.dir`` is fixed when the session
+starts; clusters set it there.)
 """
 
 from __future__ import annotations
@@ -20,15 +21,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local sessions."""
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="urbanmove-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="urbanmove-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -37,12 +36,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared folder and
+    reading it back.
 
-    Used for small derived tables (such as the station history) that several
-    later joins read and whose size is checked before broadcasting; the
-    checkpoint survives executor loss, unlike a cache.
+    Used for derived tables (such as the station history) that several later
+    joins read and whose size is checked before broadcasting.  The plan runs
+    once, the copy survives executor loss, unlike a cache, and the read-back
+    carries exact size statistics for the planner.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
