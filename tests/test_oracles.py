@@ -36,7 +36,7 @@ CASES.append(("weather_facts_day", _weather_without_id))
 
 @pytest.mark.parametrize("sql_name,query", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, sql_name, query, scale):
+def test_matches_duckdb_sql(spark, data_dir, sql_name, query, scale):
     folder = f"{data_dir}/{scale}"
     cols, expected = duck_rows(folder, (SQL_DIR / f"{sql_name}.sql").read_text())
     got = query(spark, folder)
