@@ -134,3 +134,19 @@ def test_tip_model_beats_baseline(spark, data_dir):
     n = res.predictions.count()
     limit = 0.9 if n >= 1000 else 1.0
     assert res.test_mae <= limit * res.baseline_mae
+
+
+def test_hourly_net_flow_adds_up_to_daily_flows(spark, feeds, history):
+    from urbanmove.plans import facts
+    bike = facts.bike_trips(feeds["dc_bike"], feeds["ny_bike"], history, QUARTER_FIRST,
+                            QUARTER_LAST)
+    hourly = reports.station_hourly_net_flow(bike, history)
+    assert hourly.where("net_outflow != departures - arrivals").count() == 0
+    keys = ["source_system_id", "source_system_object_id", "date_id"]
+    summed = hourly.groupBy(*keys).agg(F.sum("departures").alias("d"), F.sum("arrivals").alias("a"))
+    daily = reports.station_daily_flows(bike, history)
+    joined = daily.join(summed, keys, "full")
+    assert joined.where("d IS NULL OR departures IS NULL OR d != departures "
+                        "OR a != arrivals").count() == 0
+    total = bike.count()
+    assert hourly.agg(F.sum("departures")).first()[0] == total

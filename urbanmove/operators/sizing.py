@@ -19,3 +19,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_within(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when a known upper bound on its rows fits.
+
+    For tables derived from an already counted, materialised table (a
+    dimension's versions or name ranges), the bound comes from that count, so
+    the derived plan is not run an extra time just to be measured.
+    """
+    return F.broadcast(df) if bound_rows <= max_rows else df

@@ -22,7 +22,7 @@ from urbanmove.functions.numbers import (as_double, integer_id, measure, miles_t
 from urbanmove.functions.times import (elapsed_seconds, event_time, parse_local_time)
 from urbanmove.operators.dedup import dedup_full_payload, latest_per_key
 from urbanmove.operators.lookup import city_of_location, city_of_source
-from urbanmove.operators.sizing import broadcast_if_small
+from urbanmove.operators.sizing import broadcast_within
 from urbanmove.operators.stations import name_segments, validity_ranges
 from urbanmove.sources import feeds as fd
 
@@ -115,10 +115,13 @@ def match_dc_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
 
     Adds ``start_*``/``end_*`` version columns, NULL where no version of that
     name is valid on the trip's day.  The resolved name table is
-    dimension-sized and broadcast behind a row-count check.
+    dimension-sized and broadcast behind a row-count check on ``dim``, which
+    callers pass materialised so the count reads only file metadata.
     """
-    segs = broadcast_if_small(name_segments(dim, fd.DC_BIKE.source_id).select(
-        "name", "seg_from", "seg_to", "id", "source_system_object_id", "latitude", "longitude"))
+    # Each version adds at most two range bounds, so pieces <= 2 x versions.
+    segs = broadcast_within(name_segments(dim, fd.DC_BIKE.source_id).select(
+        "name", "seg_from", "seg_to", "id", "source_system_object_id", "latitude", "longitude"),
+        2 * dim.count())
     day = F.col("event_ts").cast("date")
     out = trips
     for role, col in (("start", "start_station"), ("end", "end_station")):
@@ -131,10 +134,10 @@ def match_dc_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
 
 def match_ny_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
     """Left-match both ends of NY trips to the NY version valid on the trip's day."""
-    ranges = broadcast_if_small(
+    ranges = broadcast_within(
         validity_ranges(dim.where(F.col("source_system_id") == fd.NY_BIKE.source_id))
         .select("id", "source_system_object_id", "latitude", "longitude", "valid_from",
-                "valid_to"))
+                "valid_to"), dim.count())
     day = F.col("event_ts").cast("date")
     out = trips
     for role in ("start", "end"):

@@ -139,6 +139,21 @@ def station_daily_flows(bike: DataFrame, stations: DataFrame) -> DataFrame:
                  F.sum("arr").cast("bigint").alias("arrivals")))
 
 
+def station_hourly_net_flow(bike: DataFrame, stations: DataFrame) -> DataFrame:
+    """Departures, arrivals and their difference per station natural key,
+    date and hour of the trip's start: where bikes pile up or run out."""
+    ends = bike.select("date_id", "hour_id", F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("dep"),
+                 F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"),
+                 F.lit(1).alias("arr")))))
+    return (ends.join(_station_keys(stations), "station_id")
+            .groupBy("source_system_id", "source_system_object_id", "date_id", "hour_id")
+            .agg(F.sum("dep").cast("bigint").alias("departures"),
+                 F.sum("arr").cast("bigint").alias("arrivals"))
+            .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
+
+
 def top_bike_routes(bike: DataFrame, stations: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most used routes per city and month, ties by object ids."""
     keys = _station_keys(stations)
@@ -259,6 +274,11 @@ def station_daily_flows_report(spark: SparkSession, source_dir: str) -> DataFram
     return station_daily_flows(q.bike, q.stations)
 
 
+def station_hourly_net_flow_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    q = quarter_facts(spark, source_dir)
+    return station_hourly_net_flow(q.bike, q.stations)
+
+
 def top_bike_routes_report(spark: SparkSession, source_dir: str) -> DataFrame:
     q = quarter_facts(spark, source_dir)
     return top_bike_routes(q.bike, q.stations)
