@@ -19,9 +19,13 @@ SPACE = r"[\x20\x09-\x0D]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
 
 
-def _repeated_words(words: str) -> Column:
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, wherever the optimizer moves it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur more than once in the array."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
     n = F.size(words)
 
     def windows(h: Column) -> Column:
@@ -36,7 +40,7 @@ def _repeated_words(words: str) -> Column:
             """Positions of windows equal to the one before or after in sorted order."""
             same = F.zip_with(s, F.slice(s, F.lit(2), n),
                               lambda a, b: F.coalesce(a["window"] == b["window"], F.lit(False)))
-            either = F.zip_with(same, F.concat(F.array(F.lit(False)), same), lambda a, b: a | b)
+            either = _let(same, lambda x: F.zip_with(x, F.concat(F.array(F.lit(False)), x), lambda a, b: a | b))
             marked = F.zip_with(s, either, lambda a, dup: F.when(dup, a["at"]))
             return F.sort_array(F.filter(marked, lambda at: at.isNotNull()))
 
@@ -47,51 +51,43 @@ def _repeated_words(words: str) -> Column:
 
         return _let(_let(ordered, spans), count)
 
-    return _let(_let(hashes, windows), lambda w: F.when(
+    return _let(_let(F.transform(words, lambda w: F.xxhash64(w)), windows), lambda w: F.when(
         F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w)))
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _kept_chars(text: str, unwanted: str) -> Column:
-    return F.length(F.regexp_replace(text, unwanted, ""))
-
-
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts named in ``COUNTS``, each a long, to every row.
+def text_statistics(text: Column) -> Column:
+    """A struct of the counts named in ``COUNTS``, each a long.
 
     ``n_words`` white-space separated words with ``word_chars`` code points;
     ``n_symbols`` characters of ``#*$%&|<>``; ``n_dup_lines`` lines with a word
     that equal an earlier line; ``n_repeat_words`` words in three-word windows
     found more than once; ``n_capitals`` letters A to Z; ``n_marks`` of ``!?``.
-    All are 0 for NULL and empty texts.  Columns of these names are replaced.
+    All are 0 for NULL and empty texts.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.withColumn("_whole", whole).withColumn("_words", F.array_remove(F.split("_whole", SPACE), ""))
-    lines = F.filter(F.split("_whole", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counts = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
-        "n_symbols": _kept_chars("_whole", r"[^#*$%&|<>]+"),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": _repeated_words("_words"),
-        "n_capitals": _kept_chars("_whole", r"[^A-Z]+"),
-        "n_marks": _kept_chars("_whole", r"[^!?]+")}
-    return rows.withColumns({c: counts[c].cast("long") for c in COUNTS}).drop("_whole", "_words")
-
-
-def base_failed() -> Column:
+    whole = F.coalesce(text, F.lit(""))
+
+    def kept_chars(unwanted: str) -> Column:
+        return F.length(F.regexp_replace(whole, unwanted, ""))
+
+    def counts(words: Column) -> Column:
+        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        values = (F.size(words), F.length(F.array_join(words, "")), kept_chars(r"[^#*$%&|<>]+"),
+                  _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), _repeated_words(words),
+                  kept_chars(r"[^A-Z]+"), kept_chars(r"[^!?]+"))
+        return F.struct(*(v.cast("long").alias(name) for name, v in zip(COUNTS, values, strict=True)))
+
+    return _let(F.array_remove(F.split(whole, SPACE), ""), counts)
+
+
+def base_failed(counts: Column) -> Column:
     """Too few words, or more than half of them in repeated windows."""
-    return (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    return (counts["n_words"] < 50) | (counts["n_repeat_words"] * 100 > counts["n_words"] * 50)
 
 
-def shares() -> dict[str, Column]:
+def shares(counts: Column) -> dict[str, Column]:
     """The learned rules' features: rates that do not depend on a text's length."""
     def per(count: str, of: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(count).cast("double"), F.col(of)), F.lit(0.0))
+        return F.coalesce(F.try_divide(counts[count].cast("double"), counts[of]), F.lit(0.0))
 
     return {"symbols": per("n_symbols", "word_chars"), "word_length": per("word_chars", "n_words"),
             "dup_lines": per("n_dup_lines", "n_words"), "repeats": per("n_repeat_words", "n_words"),
@@ -167,9 +163,9 @@ def learn_rules(x: np.ndarray, bad: np.ndarray, least_precision: float = 0.95,
     return rules
 
 
-def rejected_by(rules: list[Rule]) -> Column:
+def rejected_by(rules: list[Rule], counts: Column) -> Column:
     """The decision list as a conditional expression over the statistics."""
-    features = list(shares().values())
+    features = list(shares(counts).values())
     verdict = F.when(F.lit(False), F.lit(False))
     for rule in rules:
         verdict = verdict.when(reduce(operator.and_, (
@@ -187,8 +183,9 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = 2
     """
     sample = (labels.where("quality IN (0, 1)").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_labelled))
-    rows = (text_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-            .select("doc_id", "quality", *(c.alias(name) for name, c in shares().items())).collect())
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+            .select("doc_id", "quality", text_statistics(F.col("text")).alias("counts"))
+            .select("doc_id", "quality", *shares(F.col("counts")).values()).collect())
     rows.sort(key=lambda r: hash((r[0] * 2654435761) % 2**32))
     if not rows:
         return []
@@ -203,5 +200,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stays; columns with the new names are replaced.
     """
     rules = fit_quality_rules(docs, labels)
-    return (text_statistics(docs).withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~rejected_by(rules)))
+
+    def verdict(counts: Column) -> Column:
+        failed = base_failed(counts)
+        return F.struct(*(counts[c].alias(c) for c in COUNTS), failed.alias("base_failed"),
+                        (~failed & ~rejected_by(rules, counts)).alias("kept"))
+
+    return (docs.withColumn("_judged", _let(text_statistics(F.col("text")), verdict))
+            .withColumns({c: F.col(f"_judged.{c}") for c in (*COUNTS, "base_failed", "kept")}).drop("_judged"))
