@@ -145,8 +145,10 @@ def test_hourly_net_flow_adds_up_to_daily_flows(spark, feeds, history):
     keys = ["source_system_id", "source_system_object_id", "date_id"]
     summed = hourly.groupBy(*keys).agg(F.sum("departures").alias("d"), F.sum("arrivals").alias("a"))
     daily = reports.station_daily_flows(bike, history)
-    joined = daily.join(summed, keys, "full")
-    assert joined.where("d IS NULL OR departures IS NULL OR d != departures "
-                        "OR a != arrivals").count() == 0
+    # Arrivals may fall on the day after the trip's start.
+    joined = daily.where("departures > 0").join(summed.where("d > 0"), keys, "full")
+    assert joined.where("d IS NULL OR departures IS NULL OR d != departures").count() == 0
+    ended = bike.where("ended_at IS NOT NULL").count()
+    assert hourly.agg(F.sum("arrivals")).first()[0] == ended
     total = bike.count()
     assert hourly.agg(F.sum("departures")).first()[0] == total

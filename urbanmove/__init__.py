@@ -7,5 +7,3 @@ type-2 station dimension, plus taxi, taxi-location, bike and weather facts.
 Every transform is a DataFrame plan; Catalyst and adaptive execution pick the
 physical strategy.
 """
-
-__all__ = ["feeds"]

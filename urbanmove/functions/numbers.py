@@ -48,4 +48,4 @@ def integer_id(text: Column) -> Column:
 
 def miles_to_km(text: Column) -> Column:
     """Reported miles as decimal(18,4), times 1.60934, rounded half up to 4 places."""
-    return (measure(text) * F.lit(MILES_TO_KM)).cast(MEASURE)
+    return (measure(text) * F.lit(MILES_TO_KM)).try_cast(MEASURE)

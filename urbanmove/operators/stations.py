@@ -198,10 +198,17 @@ def version_as_of(dim: DataFrame, day) -> DataFrame:
     return _top1(dim, KEY, order).select(*DIM_COLUMNS)
 
 
-def validity_ranges(dim: DataFrame) -> DataFrame:
-    """Versions with the day range they answer for: a key's first version
-    also covers every earlier day (``valid_from`` NULL), the open one every
-    later day (``valid_to`` NULL)."""
+def validity_ranges(dim: DataFrame, first_covers_earlier: bool = True) -> DataFrame:
+    """Versions with the day range they answer for; the open one covers every
+    later day (``valid_to`` NULL).
+
+    With ``first_covers_earlier`` a key's first version also covers every
+    earlier day (``valid_from`` NULL).  Without it a day sees only versions
+    that had started by then, as when each day is loaded on its own.
+    """
+    if not first_covers_earlier:
+        return dim.select(*DIM_COLUMNS, F.col("record_start_date").alias("valid_from"),
+                          F.col("record_end_date").alias("valid_to"))
     first_start = F.min("record_start_date").over(Window.partitionBy(*KEY))
     return dim.select(
         *DIM_COLUMNS,
@@ -210,7 +217,8 @@ def validity_ranges(dim: DataFrame) -> DataFrame:
         F.col("record_end_date").alias("valid_to"))
 
 
-def name_segments(dim: DataFrame, source_system_id: int) -> DataFrame:
+def name_segments(dim: DataFrame, source_system_id: int,
+                  first_covers_earlier: bool = True) -> DataFrame:
     """Resolve station names of one system to one version per day range.
 
     Among versions with the same exact name valid on a day, the larger object
@@ -220,7 +228,8 @@ def name_segments(dim: DataFrame, source_system_id: int) -> DataFrame:
     """
     lo_floor = F.lit("0001-01-01").cast("date")
     hi_ceil = F.lit("9999-12-31").cast("date")
-    v = (validity_ranges(dim.where(F.col("source_system_id") == source_system_id))
+    v = (validity_ranges(dim.where(F.col("source_system_id") == source_system_id),
+                         first_covers_earlier)
          .where(F.col("name").isNotNull())
          .select("id", "source_system_object_id", "name", "latitude", "longitude",
                  F.coalesce("valid_from", lo_floor).alias("lo"),

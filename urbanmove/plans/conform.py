@@ -110,7 +110,8 @@ def _in_range(day: Column, lo: Column, hi: Column) -> Column:
     return (lo.isNull() | (lo <= day)) & (hi.isNull() | (hi >= day))
 
 
-def match_dc_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
+def match_dc_stations(trips: DataFrame, dim: DataFrame,
+                      first_covers_earlier: bool = True) -> DataFrame:
     """Left-match both ends of DC trips to station versions by exact name.
 
     Adds ``start_*``/``end_*`` version columns, NULL where no version of that
@@ -119,7 +120,7 @@ def match_dc_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
     callers pass materialised so the count reads only file metadata.
     """
     # Each version adds at most two range bounds, so pieces <= 2 x versions.
-    segs = broadcast_within(name_segments(dim, fd.DC_BIKE.source_id).select(
+    segs = broadcast_within(name_segments(dim, fd.DC_BIKE.source_id, first_covers_earlier).select(
         "name", "seg_from", "seg_to", "id", "source_system_object_id", "latitude", "longitude"),
         2 * dim.count())
     day = F.col("event_ts").cast("date")
@@ -132,10 +133,12 @@ def match_dc_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
     return out
 
 
-def match_ny_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
+def match_ny_stations(trips: DataFrame, dim: DataFrame,
+                      first_covers_earlier: bool = True) -> DataFrame:
     """Left-match both ends of NY trips to the NY version valid on the trip's day."""
     ranges = broadcast_within(
-        validity_ranges(dim.where(F.col("source_system_id") == fd.NY_BIKE.source_id))
+        validity_ranges(dim.where(F.col("source_system_id") == fd.NY_BIKE.source_id),
+                        first_covers_earlier)
         .select("id", "source_system_object_id", "latitude", "longitude", "valid_from",
                 "valid_to"), dim.count())
     day = F.col("event_ts").cast("date")
@@ -149,7 +152,7 @@ def match_ny_stations(trips: DataFrame, dim: DataFrame) -> DataFrame:
     return out
 
 
-def _bike_select(matched: DataFrame, duration_col: str) -> DataFrame:
+def _bike_select(matched: DataFrame, duration_col: str, ended_at: Column) -> DataFrame:
     return matched.select(
         *_keys(),
         F.col("start_source_system_object_id").alias("start_object_id"),
@@ -159,6 +162,7 @@ def _bike_select(matched: DataFrame, duration_col: str) -> DataFrame:
         great_circle_km(F.col("start_latitude"), F.col("start_longitude"),
                         F.col("end_latitude"), F.col("end_longitude")).alias("trip_distance"),
         measure(F.col(duration_col)).alias("trip_duration"),
+        ended_at.alias("ended_at"),
         F.col("record_id").alias("staging_record_id"))
 
 
@@ -166,16 +170,22 @@ def _both_matched() -> Column:
     return F.col("start_id").isNotNull() & F.col("end_id").isNotNull()
 
 
-def conform_dc_bike(staged: DataFrame, dim: DataFrame, first, last) -> DataFrame:
+def conform_dc_bike(staged: DataFrame, dim: DataFrame, first, last,
+                    first_covers_earlier: bool = True) -> DataFrame:
     """DC bike trips matched to station versions by name; unmatched trips drop."""
-    m = match_dc_stations(trips_of_days(staged, fd.DC_BIKE, first, last), dim)
-    return _bike_select(m.where(_both_matched()), "duration")
+    m = match_dc_stations(trips_of_days(staged, fd.DC_BIKE, first, last), dim,
+                          first_covers_earlier)
+    return _bike_select(m.where(_both_matched()), "duration",
+                        parse_local_time(F.col("end_date"), fd.DC_BIKE.time_layout))
 
 
-def conform_ny_bike(staged: DataFrame, dim: DataFrame, first, last) -> DataFrame:
+def conform_ny_bike(staged: DataFrame, dim: DataFrame, first, last,
+                    first_covers_earlier: bool = True) -> DataFrame:
     """NY bike trips matched to station versions by id; unmatched trips drop."""
-    m = match_ny_stations(trips_of_days(staged, fd.NY_BIKE, first, last), dim)
-    return _bike_select(m.where(_both_matched()), "tripduration")
+    m = match_ny_stations(trips_of_days(staged, fd.NY_BIKE, first, last), dim,
+                          first_covers_earlier)
+    return _bike_select(m.where(_both_matched()), "tripduration",
+                        parse_local_time(F.col("stoptime"), fd.NY_BIKE.time_layout))
 
 
 def _missing_end() -> Column:

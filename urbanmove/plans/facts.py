@@ -28,19 +28,25 @@ def taxi_trips(dc_taxi: DataFrame, ny_taxi: DataFrame, first, last) -> DataFrame
 
 
 def taxi_locations(trips: DataFrame) -> DataFrame:
-    """One location row per taxi trip, coordinates as decimal(9,6), even when all NULL."""
+    """One location row per taxi trip, coordinates as decimal(9,6), even when all
+    NULL; a coordinate too large to store is NULL."""
     return trips.select(
         F.col("id"), F.col("id").alias("taxi_trip_id"), "city_id", "staging_record_id",
         "date_id",
-        *[F.col(c).cast(COORDINATE).alias(c) for c in
+        *[F.col(c).try_cast(COORDINATE).alias(c) for c in
           ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")])
 
 
-def bike_trips(dc_bike: DataFrame, ny_bike: DataFrame, dim: DataFrame, first, last) -> DataFrame:
-    """Conformed DC and NY bike trips of the range with fact ids."""
-    dc = conform_dc_bike(dc_bike, dim, first, last).withColumn(
+def bike_trips(dc_bike: DataFrame, ny_bike: DataFrame, dim: DataFrame, first, last,
+               first_covers_earlier: bool = False) -> DataFrame:
+    """Conformed DC and NY bike trips of the range with fact ids.
+
+    By default a trip sees the station versions that had started by its day, so
+    any number of days loaded together gives what loading day by day gives.
+    """
+    dc = conform_dc_bike(dc_bike, dim, first, last, first_covers_earlier).withColumn(
         "id", fact_id(F.col("staging_record_id"), fd.DC_BIKE.source_id))
-    ny = conform_ny_bike(ny_bike, dim, first, last).withColumn(
+    ny = conform_ny_bike(ny_bike, dim, first, last, first_covers_earlier).withColumn(
         "id", fact_id(F.col("staging_record_id"), fd.NY_BIKE.source_id))
     return dc.unionByName(ny)
 
@@ -66,9 +72,9 @@ def load_taxi_days(wh, dc_taxi: DataFrame, ny_taxi: DataFrame, first, last) -> N
 
 
 def load_bike_days(wh, dc_bike: DataFrame, ny_bike: DataFrame, dim: DataFrame,
-                   first, last) -> None:
-    wh.replace_days("fact_bike_trips", bike_trips(dc_bike, ny_bike, dim, first, last),
-                    first, last)
+                   first, last, first_covers_earlier: bool = False) -> None:
+    wh.replace_days("fact_bike_trips", bike_trips(dc_bike, ny_bike, dim, first, last,
+                                                  first_covers_earlier), first, last)
 
 
 def load_weather_days(wh, weather: DataFrame, first, last) -> None:

@@ -13,12 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from urbanmove.operators import stations as st
 from urbanmove.plans import conform as cf
 from urbanmove.plans import dimensions as dims
 from urbanmove.plans import facts
-from urbanmove.plans.warehouse import FACT_TABLES, Warehouse, days_between
+from urbanmove.plans.warehouse import FACT_TABLES, Warehouse, days_between, path_missing
 from urbanmove.sources.feeds import FEEDS
 from urbanmove.sources.tables import read_table
 from urbanmove.workspace import materialize, new_run_folder
@@ -106,7 +107,9 @@ def completed_days(wh: Warehouse, job: str) -> set[dt.date]:
     """Days recorded complete for ``job`` in the warehouse's load log."""
     try:
         log = wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(wh.path("_load_log"))
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return set()
     return {r["day"] for r in log.where(F.col("job") == job).select("day").distinct().collect()}
 

@@ -18,7 +18,7 @@ from urbanmove.plans.jobs import (DEFAULT_DAY, QUARTER_FIRST, QUARTER_LAST, Feed
                                   audit_counts, day_counts, load_days, load_days_resumable,
                                   load_dimensions, new_warehouse, station_history)
 from urbanmove.plans.warehouse import Warehouse
-from urbanmove.workspace import new_run_folder
+from urbanmove.workspace import materialize, new_run_folder
 
 
 def conform_dc_taxi_day(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
@@ -35,14 +35,18 @@ def conform_dc_bike_day(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
                         first=QUARTER_FIRST, last=QUARTER_LAST) -> DataFrame:
     """One day of DC bike trips matched by name to the quarter's station history."""
     feeds = Feeds.from_folder(spark, source_dir)
-    return cf.conform_dc_bike(feeds["dc_bike"], station_history(feeds, first, last), day, day)
+    stations = materialize(st.apply_candidates(
+        st.empty_dimension(spark), st.dc_candidates(feeds["dc_bike_stations"], first, last)))
+    return cf.conform_dc_bike(feeds["dc_bike"], stations, day, day).drop("ended_at")
 
 
 def conform_ny_bike_day(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
                         first=QUARTER_FIRST, last=QUARTER_LAST) -> DataFrame:
     """One day of NY bike trips matched by id to the quarter's station history."""
     feeds = Feeds.from_folder(spark, source_dir)
-    return cf.conform_ny_bike(feeds["ny_bike"], station_history(feeds, first, last), day, day)
+    stations = materialize(st.apply_candidates(
+        st.empty_dimension(spark), st.ny_candidates(feeds["ny_bike"], first, last)))
+    return cf.conform_ny_bike(feeds["ny_bike"], stations, day, day).drop("ended_at")
 
 
 def _day_rows(wh: Warehouse, table: str, day) -> DataFrame:
@@ -74,7 +78,7 @@ def load_fact_bike_trips_day(spark: SparkSession, source_dir: str, day=DEFAULT_D
     wh = new_warehouse(spark)
     wh.write_snapshot("dim_bike_station", station_history(feeds, first, last))
     facts.load_bike_days(wh, feeds["dc_bike"], feeds["ny_bike"], wh.read("dim_bike_station"),
-                         day, day)
+                         day, day, first_covers_earlier=True)
     return _day_rows(wh, "fact_bike_trips", day)
 
 

@@ -8,6 +8,7 @@ the predictions.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -21,6 +22,8 @@ from urbanmove.plans.jobs import QUARTER_LAST, Feeds
 from urbanmove.plans.reports import hourly_trips_with_weather, quarter_facts
 from urbanmove.sources.feeds import WEATHER_MEASURES
 
+log = logging.getLogger(__name__)
+
 TRAIN_LAST = dt.date(2017, 3, 17)
 MISSING = -999.0
 
@@ -35,7 +38,9 @@ class ModelResult:
 def _fit_predict(rows: DataFrame, features: list[str], label: str, train_last, test_last,
                  group: str | None, seed: int = 7) -> tuple[DataFrame, float, float]:
     filled = rows.fillna(MISSING, subset=features)
-    train = filled.where(F.col("date_id") <= F.lit(str(train_last)).cast("date"))
+    # Rows without a label can be predicted, but teach and score nothing.
+    train = filled.where(F.col(label).isNotNull()
+                         & (F.col("date_id") <= F.lit(str(train_last)).cast("date"))).cache()
     test = filled.where((F.col("date_id") > F.lit(str(train_last)).cast("date"))
                         & (F.col("date_id") <= F.lit(str(test_last)).cast("date")))
     model = Pipeline(stages=[
@@ -50,6 +55,8 @@ def _fit_predict(rows: DataFrame, features: list[str], label: str, train_last, t
     scored = pred.join(means, keys) if keys else pred.crossJoin(means)
     m = scored.agg(F.avg(F.abs(F.col("predicted") - F.col(label))).alias("mae"),
                    F.avg(F.abs(F.col("baseline") - F.col(label))).alias("base")).first()
+    train.unpersist()
+    log.info("%s: test error %.4f, error of the training mean %.4f", label, m["mae"] or 0.0, m["base"] or 0.0)
     return pred, float(m["mae"] or 0.0), float(m["base"] or 0.0)
 
 
@@ -76,7 +83,7 @@ def taxi_tips(ny_trips: DataFrame, train_last=TRAIN_LAST, test_last=QUARTER_LAST
         *[F.col(c).cast("double").alias(c) for c in
           ("trip_cost_fare", "trip_distance", "trip_duration", "trip_passengers", "hour_id")],
         F.weekday("date_id").cast("double").alias("day_of_week"),
-        F.col("trip_cost_tip").cast("double").alias("tip")).where(F.col("tip").isNotNull())
+        F.col("trip_cost_tip").cast("double").alias("tip"))
     feats = ["trip_cost_fare", "trip_distance", "trip_duration", "trip_passengers", "hour_id",
              "day_of_week"]
     pred, mae, base = _fit_predict(rows, feats, "tip", train_last, test_last, None)

@@ -65,6 +65,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} rounds")
     return ranks.select("id", "rank")
 
 
@@ -94,6 +96,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds")
     return labels
 
 

@@ -109,8 +109,11 @@ def numeric_near_duplicates(dc_taxi: DataFrame) -> DataFrame:
     def normal(c: str):
         if c not in _NUMERIC_DC_TAXI:
             return F.col(c)
-        dec = F.col(c).try_cast("decimal(38,12)")
-        return F.when(dec.isNotNull(), dec.cast("string")).otherwise(
+        # Without sign +, leading zeros, and zeros that end a fraction.
+        short = F.regexp_replace(F.trim(c), r"^(-?)\+?0*(?=[0-9.])", "$1")
+        short = F.when(F.contains(short, F.lit(".")), F.regexp_replace(short, r"\.?0*$", "")).otherwise(short)
+        short = F.when(short.isin("", "-", "-0"), F.lit("0")).otherwise(short)
+        return F.when(F.col(c).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"), short).otherwise(
             F.concat(F.lit("text:"), F.col(c)))
 
     normed = raw.select(*[normal(c).alias(f"n_{c}") for c in payload], "record_id", "rows")

@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanmove.functions.geo import great_circle
+from urbanmove.functions.numbers import COORDINATE, measure
+from urbanmove.functions.times import event_time
 from urbanmove.operators.sizing import broadcast_if_small
 from urbanmove.plans import facts
 from urbanmove.plans.jobs import QUARTER_FIRST, QUARTER_LAST, Feeds, station_history
+from urbanmove.sources import feeds as fd
 
 CITY_IDS = (1, 2)
 SUM_TYPE = "decimal(38,4)"
@@ -141,19 +144,81 @@ def station_daily_flows(bike: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_hourly_net_flow(bike: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures, arrivals and their difference per station natural key,
-    date and hour of the trip's start: where bikes pile up or run out."""
-    ends = bike.select("date_id", "hour_id", F.inline(F.array(
-        F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("dep"),
-                 F.lit(0).alias("arr")),
-        F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"),
-                 F.lit(1).alias("arr")))))
-    return (ends.join(_station_keys(stations), "station_id")
+    date and hour: where bikes pile up or run out.
+
+    A trip departs in the hour it starts and arrives in the hour it ends; one
+    whose end time cannot be read arrives nowhere.
+    """
+    ends = bike.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), "date_id", "hour_id",
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("date_id"),
+                 F.hour("ended_at").alias("hour_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr")))))
+    hours = (ends.where(F.col("date_id").isNotNull()).groupBy("station_id", "date_id", "hour_id")
+             .agg(F.sum("dep").alias("dep"), F.sum("arr").alias("arr")))
+    return (hours.join(_station_keys(stations), "station_id")
             .groupBy("source_system_id", "source_system_object_id", "date_id", "hour_id")
             .agg(F.sum("dep").cast("bigint").alias("departures"),
                  F.sum("arr").cast("bigint").alias("arrivals"))
             .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
 
 
+def station_rebalancing_needs(hourly: DataFrame, first, last) -> DataFrame:
+    """Per station and day of the range, the most bikes that had left without
+    return at any hour, the first hour of that deficit, and the day's net outflow.
+
+    ``hourly`` is the result of ``station_hourly_net_flow``; each day starts from 0.
+    """
+    station_day = ["source_system_id", "source_system_object_id", "date_id"]
+    so_far = Window.partitionBy(*station_day).orderBy("hour_id")
+    balance = (hourly.where(F.col("date_id").between(_lit_date(first), _lit_date(last)))
+               .withColumn("balance", F.sum("net_outflow").over(so_far)))
+    worst = F.max(F.struct("balance", (-F.col("hour_id")).alias("earliest")))
+    return (balance.groupBy(*station_day).agg(worst.alias("worst"), F.sum("net_outflow").alias("net_outflow"))
+            .select(*station_day, F.greatest("worst.balance", F.lit(0)).cast("bigint").alias("bikes_needed"),
+                    F.when(F.col("worst.balance") > 0, -F.col("worst.earliest")).alias("worst_hour"),
+                    F.col("net_outflow").cast("bigint").alias("net_outflow")))
+
+
+def taxi_zone_heatmap(taxi: DataFrame) -> DataFrame:
+    """Pickups per grid cell of 0.01 degrees, named by its south-west corner, and hour."""
+    def cell(coordinate: str) -> Column:
+        return (F.floor(F.col(coordinate) * 100) / 100).cast("decimal(6,2)")
+
+    stored = taxi.select("hour_id", *[F.col(c).try_cast(COORDINATE).alias(c)
+                                      for c in ("pickup_latitude", "pickup_longitude")])
+    return (stored.dropna(subset=["pickup_latitude", "pickup_longitude"])
+            .groupBy(cell("pickup_latitude").alias("cell_latitude"),
+                     cell("pickup_longitude").alias("cell_longitude"), "hour_id")
+            .agg(F.count(F.lit(1)).alias("pickups")))
+
+
+def weather_gap_fill(weather: DataFrame, first_hour: str, last_hour: str) -> DataFrame:
+    """Every hour of the range per location, missing ones taken from the nearest reading.
+
+    Of two equally near readings the earlier is taken; it may lie outside the
+    range.  ``source_hour`` is its hour, ``filled`` whether that is another hour.
+    """
+    at = event_time(fd.WEATHER)
+    newest = F.max_by(F.struct(*[measure(F.col(m)).alias(m) for m in fd.WEATHER_MEASURES]), "record_id")
+    readings = (weather.withColumn("hour", at).where(F.col("hour") == F.date_trunc("hour", "hour"))
+                .groupBy("location", "hour").agg(newest.alias("reading"))
+                .withColumn("source", F.struct("hour", "reading")))
+    ends = [F.lit(h).cast("timestamp_ntz") for h in (first_hour, last_hour)]
+    hours = readings.select("location").distinct().select(
+        "location", F.explode(F.sequence(*ends, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    by_hour = Window.partitionBy("location").orderBy("hour")
+    earlier = F.last("source", ignorenulls=True).over(by_hour)
+    later = F.first("source", ignorenulls=True).over(by_hour.rowsBetween(0, Window.unboundedFollowing))
+    near = (hours.join(readings, ["location", "hour"], "full").withColumns({"earlier": earlier, "later": later})
+            .where(F.col("hour").between(*ends)))
+    gap = [F.abs(F.timestamp_diff("HOUR", F.col("hour"), F.col(f"{side}.hour"))) for side in ("earlier", "later")]
+    source = F.when(gap[0] <= F.coalesce(gap[1], gap[0]), F.col("earlier")).otherwise(F.col("later"))
+    return near.withColumn("source", source).select(
+        "location", F.col("hour").alias("reading_hour"), (F.col("source.hour") != F.col("hour")).alias("filled"),
+        F.col("source.hour").alias("source_hour"), "source.reading.*")
+
+
 def top_bike_routes(bike: DataFrame, stations: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most used routes per city and month, ties by object ids."""
     keys = _station_keys(stations)
@@ -250,7 +315,7 @@ def trip_distance_histogram(taxi: DataFrame, bike: DataFrame) -> DataFrame:
     both = (taxi.select("city_id", "trip_distance", F.lit("taxi").alias("mode"))
             .unionByName(bike.select("city_id", "trip_distance", F.lit("bike").alias("mode"))))
     return (both.groupBy("city_id", "mode",
-                         F.floor("trip_distance").cast("int").alias("bucket_km"))
+                         F.floor("trip_distance").try_cast("int").alias("bucket_km"))
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
@@ -299,3 +364,18 @@ def weather_demand_by_condition_report(spark: SparkSession, source_dir: str) ->
 def trip_distance_histogram_report(spark: SparkSession, source_dir: str) -> DataFrame:
     q = quarter_facts(spark, source_dir)
     return trip_distance_histogram(q.taxi, q.bike)
+
+
+def station_rebalancing_needs_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    q = quarter_facts(spark, source_dir)
+    return station_rebalancing_needs(station_hourly_net_flow(q.bike, q.stations), q.first, q.last)
+
+
+def taxi_zone_heatmap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return taxi_zone_heatmap(quarter_facts(spark, source_dir).taxi)
+
+
+def weather_gap_fill_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarter's hours of every location that has a reading."""
+    return weather_gap_fill(Feeds.from_folder(spark, source_dir)["weather_hist"],
+                            f"{QUARTER_FIRST} 00:00:00", f"{QUARTER_LAST} 23:00:00")

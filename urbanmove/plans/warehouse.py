@@ -69,6 +69,11 @@ STAGING_TABLES = tuple(FEEDS)
 COMMITS_SCHEMA = "table_name string, version bigint, committed_at timestamp"
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _struct(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
@@ -107,7 +112,9 @@ class Warehouse:
     def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("_commits"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], COMMITS_SCHEMA)
 
     def _latest_version(self, table: str) -> int | None:
@@ -125,9 +132,11 @@ class Warehouse:
         if table in SNAPSHOT_TABLES:
             return self._latest_version(table) is not None
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self.spark.read.schema(self.schema_of(table)).parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return False
 
     def read(self, table: str) -> DataFrame:
@@ -141,7 +150,9 @@ class Warehouse:
         try:
             return (self.spark.read.schema(schema).parquet(self.path(table))
                     .select(*schema.fieldNames()))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     # ----- writing ----------------------------------------------------------

@@ -24,7 +24,9 @@ CSV_OPTIONS = {
 # Charsets Spark reads without enabling the wider set of Java charsets.
 STANDARD_CHARSETS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE",
                      "UTF-32"}
-READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\\N", emptyValue="", multiLine="true")
+# Stands for NULL while reading; a private character, which landed text must not equal.
+NULL_MARK = "\ue000"
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="", multiLine="true")
 
 
 def month_rows(staged: DataFrame, feed: fd.Feed, year: int, month: int) -> DataFrame:
@@ -71,7 +73,11 @@ def landing_folder(root: str, feed: fd.Feed, year: int | None = None,
 
 def land_csv(rows: DataFrame, feed: fd.Feed, folder: str) -> None:
     """Write the feed's payload columns, in order, as a headered CSV folder."""
-    (rows.select(*feed.columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
+    def checked(name: str):
+        mark = F.raise_error(F.lit(f"{name} equals the character that marks NULL"))
+        return F.when(F.col(name) == NULL_MARK, mark).otherwise(F.col(name)).alias(name)
+
+    (rows.select(*map(checked, feed.columns)).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
 
 
 def read_landed(spark, feed: fd.Feed, folder: str, encoding: str = "UTF-8",
