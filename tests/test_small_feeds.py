@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from urbanmove.plans import facts, jobs, models, profiling, reports
+from urbanmove.plans import facts, jobs, loads, models, profiling, reports, trips
+from urbanmove.plans.warehouse import Warehouse
 from urbanmove.sources import feeds as fd
+from urbanmove.sources.delivered import read_delivered
 from urbanmove.sources.landing import NULL_MARK, land_csv, read_landed
 from urbanmove.workspace import new_run_folder
 
@@ -34,12 +36,12 @@ def feeds(spark) -> jobs.Feeds:
     """Station A is known from 1 January, B only from 5 January."""
     stations = [{"objectid": i, "name": n, "latitude": "38.9", "longitude": "-77.0", "ingested_at": JAN[day]}
                 for i, n, day in (("1", "A", 0), ("2", "B", 4))]
-    trips = [dc_trip(f"2017-01-{d:02d} 08:50", f"2017-01-{d:02d} 09:40", "A", "B" if d > 1 else "A")
+    rides = [dc_trip(f"2017-01-{d:02d} 08:50", f"2017-01-{d:02d} 09:40", "A", "B" if d > 1 else "A")
              for d in range(1, 9)]
     taxi = [{"origindatetime_tr": "01-03-2017 10:05", "destinationdatetime_tr": "01-03-2017 10:15",
              "origin_block_latitude": lat, "origin_block_longitude": "-77.036500", "fareamount": "5"}
             for lat in ("4073.5", "38.900000", "38.909999", None)]
-    frames = {"dc_bike": staged(spark, fd.DC_BIKE, *trips), "dc_taxi": staged(spark, fd.DC_TAXI, *taxi),
+    frames = {"dc_bike": staged(spark, fd.DC_BIKE, *rides), "dc_taxi": staged(spark, fd.DC_TAXI, *taxi),
               "dc_bike_stations": staged(spark, fd.FEEDS["dc_bike_stations"], *stations)}
     return jobs.Feeds({name: frames.get(name) or staged(spark, feed, {}).limit(0)
                        for name, feed in fd.FEEDS.items()})
@@ -100,10 +102,10 @@ def test_weather_gaps_take_the_nearest_reading(spark):
 
 def test_trips_without_a_tip_are_predicted_too(spark):
     day = "2017-03-{:02d} 10:00:00".format
-    trips = [{"pickup_datetime": day(1 + n % 28), "dropoff_datetime": day(1 + n % 28), "payment_type": "1",
+    rides = [{"pickup_datetime": day(1 + n % 28), "dropoff_datetime": day(1 + n % 28), "payment_type": "1",
               "fare_amount": str(n % 28), "tip_amount": None if n % 9 == 0 else str(n % 28 / 5), "trip_distance": "1"}
              for n in range(112)]
-    ny = staged(spark, fd.NY_TAXI, *(t | {"passenger_count": str(n)} for n, t in enumerate(trips)))
+    ny = staged(spark, fd.NY_TAXI, *(t | {"passenger_count": str(n)} for n, t in enumerate(rides)))
     result = models.taxi_tips(models.card_paid_ny_trips(ny, jobs.QUARTER_FIRST, jobs.QUARTER_LAST))
     assert result.predictions.count() == 44
 
@@ -123,3 +125,56 @@ def test_landed_text_that_looks_like_a_null_mark(spark):
     assert [r["name"] for r in found.orderBy("objectid").collect()] == names
     with pytest.raises(PySparkException, match="marks NULL"):
         land_csv(rows.replace("NULL", NULL_MARK, "name"), fd.FEEDS["dc_bike_stations"], f"{folder}-refused")
+
+
+def test_bikes_moved_without_a_rider(spark):
+    def trip(start, end, a, b, bike="W1"):
+        return dc_trip(start, end, "x", "y") | {"start_station_number": a, "end_station_number": b, "bike_number": bike}
+
+    rides = [trip("2017-01-01 08:00", "2017-01-01 08:10", "1", "2"), trip("2017-01-01 09:00", "junk", "2", "3"),
+             trip("2017-01-01 10:00", "2017-01-01 10:10", "4", "5"), trip("2017-01-01 10:00", "2017-01-01 10:10", "4", "5"),
+             trip("2017-01-01 11:00", "2017-01-01 11:10", None, "6"), trip("2017-01-01 07:00", "2017-01-01 07:10", "9", "9", "W2")]
+    found = trips.bike_relocations(staged(spark, fd.DC_BIKE, *rides), fd.DC_BIKE, "bike_number",
+                                   "start_station_number", "end_station_number", "end_date").collect()
+    assert [tuple(r) for r in found] == [("dc_bike", "W1", 2, 4, "3", "4", None, dt.datetime(2017, 1, 1, 10))]
+
+
+def test_station_names_are_repaired(spark):
+    versions = spark.createDataFrame([(1, "Élm St  & 3rd"), (2, "ÉLM ST & 3RD"), (3, "Oak")],
+                                     "source_system_object_id int, name string")
+    rides = [dc_trip("2017-01-01 08:00", "", a, b) for a, b in (
+        ("élm st & 3rd ", "élm st & 3rd "), ("Oak", "oak\t"), ("Pine", None), ("Pine", "Oak"))]
+    found = trips.station_name_repairs(staged(spark, fd.DC_BIKE, *rides), versions).collect()
+    assert {tuple(r) for r in found} == {("élm st & 3rd ", 1, 2), ("oak\t", 1, 3), ("Pine", 2, None)}
+
+
+def test_trip_mart_has_one_row_per_fact(feeds):
+    rows = {(r["feed"], r["staging_record_id"]): r for r in trips.trip_mart(quarter(feeds)).collect()}
+    assert sorted(rows) == [("dc_bike", n) for n in (1, 5, 6, 7, 8)] + [("dc_taxi", n) for n in (1, 2, 3, 4)]
+    ride = rows["dc_bike", 6]
+    assert (ride["city"], ride["day_of_week"], ride["start_station"], ride["end_station"]) == ("Washington DC", 4, "A", "B")
+    assert ride["trip_cost_total"] is None and rows["dc_taxi", 2]["start_latitude"] == Decimal("38.9")
+
+
+def test_delivered_files_need_their_columns(spark, tmp_path):
+    # A made-up file with headers in another order and case, quoted text and a surplus column.
+    (tmp_path / "a.txt").write_text('EXTRA|NAME|OBJECTID|LONGITUDE|LATITUDE\n1|"a|""b"""|7||""\n')
+    (tmp_path / "b.txt").write_text("NAME|OBJECTID\nx|1\n")
+    (tmp_path / "c.txt").write_text("NAME|OBJECTID|LONGITUDE|LATITUDE\nx|1|2\n")
+    found = read_delivered(spark, str(tmp_path / "a.txt"), fd.DC_STATIONS, "|").collect()
+    assert [tuple(r) for r in found] == [("7", "", None, 'a|"b"')]
+    with pytest.raises(ValueError, match="latitude"):
+        read_delivered(spark, str(tmp_path / "b.txt"), fd.DC_STATIONS, "|")
+    with pytest.raises(Exception, match="Malformed"):
+        read_delivered(spark, str(tmp_path / "c.txt"), fd.DC_STATIONS, "|").collect()
+
+
+def test_stored_warehouse_answers_queries_only(spark, feeds):
+    wh = jobs.new_warehouse(spark)
+    jobs.load_dimensions(wh)
+    jobs.load_days(wh, feeds, "2017-01-03", "2017-01-03")
+    again = Warehouse(spark, wh.root)
+    assert [tuple(r) for r in loads.query_warehouse(again, loads.WEEKDAY_FARES).collect()] == [
+        ("Washington DC", 1, 4, Decimal(20))]
+    with pytest.raises(PySparkException):
+        loads.query_warehouse(again, "DROP VIEW dim_city")

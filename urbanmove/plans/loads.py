@@ -208,6 +208,33 @@ GROUP BY c.abbreviation, d.month, t.mode
 """
 
 
+def query_warehouse(wh: Warehouse, query: str) -> DataFrame:
+    """Rows of a query over the tables of a stored warehouse, under their names.
+
+    The query runs as a subquery, so a statement that writes does not parse.
+    """
+    wh.register_views()
+    return wh.spark.sql(f"SELECT * FROM (\n{query}\n)")
+
+
+# Taxi trips and fares per city and weekday.
+WEEKDAY_FARES = """
+SELECT c.name AS city, d.day_of_week, count(*) AS taxi_trips,
+       CAST(sum(t.trip_cost_fare) AS decimal(38,4)) AS fare
+FROM fact_taxi_trips t JOIN dim_city c ON c.id = t.city_id JOIN dim_date d ON d.id = t.date_id
+GROUP BY c.name, d.day_of_week
+"""
+
+
+def query_saved_warehouse(spark: SparkSession, source_dir: str, query: str = WEEKDAY_FARES) -> DataFrame:
+    """Load January 2017, then open the stored warehouse by its location and query it."""
+    feeds = Feeds.from_folder(spark, source_dir)
+    written = new_warehouse(spark)
+    load_dimensions(written)
+    load_days_resumable(written, feeds, "2017-01-01", "2017-01-31", job="month-2017-01", batch_days=31)
+    return query_warehouse(Warehouse(spark, written.root), query)
+
+
 # ----- station dimension reports ------------------------------------------
 def rebuild_station_history(spark: SparkSession, source_dir: str, first=QUARTER_FIRST,
                             last=QUARTER_LAST) -> DataFrame:
