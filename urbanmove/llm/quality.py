@@ -186,7 +186,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = 2
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .select("doc_id", "quality", text_statistics(F.col("text")).alias("counts"))
             .select("doc_id", "quality", *shares(F.col("counts")).values()).collect())
-    rows.sort(key=lambda r: hash((r[0] * 2654435761) % 2**32))
+    # An order that has nothing to do with the ids, for the split into two parts.
+    rows.sort(key=lambda r: r[0] * 2654435761 % 2**32)
     if not rows:
         return []
     return learn_rules(np.array([r[2:] for r in rows]), np.array([r[1] == 0 for r in rows]), **learning)
