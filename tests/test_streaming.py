@@ -16,7 +16,7 @@ from urbanmove.plans import profiling
 from urbanmove.plans.jobs import Feeds
 from urbanmove.sources import feeds as fd
 from urbanmove.streaming import jobs as sj
-from urbanmove.streaming.sinks import run_to_end, staged_stream
+from urbanmove.streaming.sinks import merge_days, read_days, run_to_end, staged_stream
 
 PARTS = 4
 
@@ -123,3 +123,52 @@ def test_late_alerts_match_late_row_counts(spark, split_dir, data_dir, tmp_path)
                                                   F.col("late_rows").alias("n")))
     ok, why = same_rows(_rows(got), _rows(want))
     assert ok, why
+
+
+def test_malformed_landed_file_is_set_aside_whole(spark, tmp_path):
+    watch, table = tmp_path / "landed", str(tmp_path / "t")
+    watch.mkdir()
+    width = len(fd.NY_TAXI.columns)
+    header = ",".join(fd.NY_TAXI.columns)
+
+    def land(name: str, *lines: str) -> None:
+        (watch / name).write_text("\n".join([header, *lines]) + "\n")
+        landed = time.time() + len(list(watch.iterdir()))
+        os.utime(watch / name, (landed, landed))
+
+    def line(pickup: str) -> str:
+        return pickup + "," * (width - 1)
+
+    def stage() -> None:
+        run_to_end(sj.stage_landing_stream(spark, fd.NY_TAXI, str(watch), table, str(tmp_path / "c")))
+
+    land("z.csv", line("2017-01-01 10:00:00"), line("2017-01-02 10:00:00"))
+    land("b.csv", line("2017-01-03 10:00:00"), "cut,short")
+    land("a.csv", line("2017-01-04 10:00:00"))
+    stage()
+    land("c.csv", line("no time"))
+    stage()
+    staged = sj.staged_by_stream(spark, fd.NY_TAXI, table).orderBy("record_id")
+    assert [(r["record_id"], r["pickup_datetime"][:10]) for r in staged.collect()] == [
+        (1, "2017-01-01"), (2, "2017-01-02"), (3, "2017-01-04"), (4, "no time")]
+    assert [os.path.basename(r[0]) for r in sj.rejected_files(spark, table).collect()] == ["b.csv"]
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    """A correction in a later batch replaces a reading, also if its batch runs twice."""
+    table = str(tmp_path / "t")
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "day string, place string, id long, value string")
+
+    def merge(rows, n):
+        merge_days(rows, table, n, ["day", "place"], "id")
+
+    merge(batch(("2017-01-01", "x", 1, "old"), ("2017-01-02", "x", 2, "kept"), ("none", None, 3, None)), 0)
+    for _ in range(2):
+        merge(batch(("2017-01-01", "x", 4, "new"), ("2017-01-01", "y", 5, "more")), 1)
+    merge(batch(("2017-01-01", "y", 4, "late"),), 2)
+    merge(batch(), 3)
+    found = read_days(spark, table, "place string, id long, value string, day string")
+    assert sorted(map(str, _rows(found.select("day", "id", "value")))) == sorted(map(str, [
+        ("2017-01-01", 4, "new"), ("2017-01-01", 5, "more"), ("2017-01-02", 2, "kept"), ("none", 3, None)]))

@@ -13,7 +13,7 @@ per file, so positions follow line order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanmove.functions.times import event_time
@@ -22,16 +22,19 @@ from urbanmove.sources import feeds as fd
 from urbanmove.sources.landing import read_landed
 
 
-def number_in_file_order(rows: DataFrame, start_after: int = 0) -> DataFrame:
+def number_in_file_order(rows: DataFrame, start_after: int = 0, malformed: Column | None = None) -> DataFrame:
     """Add ``record_id``: 1-based line order across files sorted by path,
-    continuing above ``start_after``.  The file path is taken from a
-    ``__file`` column when present (streams tag it before batching), else
-    from the scan's file metadata."""
+    continuing above ``start_after``.  Streams tag rows before batching with a
+    ``__file`` column, which then decides the order of files; else the path is
+    taken from the scan's file metadata.  Files with any ``malformed`` row are
+    left out."""
     if "__file" not in rows.columns:
         rows = rows.select("*", F.col("_metadata.file_path").alias("__file"))
     tagged = rows.select("*", F.monotonically_increasing_id().alias("__pos"))
     per_file = tagged.groupBy("__file").agg(F.min("__pos").alias("__base"),
-                                            F.count(F.lit(1)).alias("__n"))
+                                            F.count(F.lit(1)).alias("__n"),
+                                            F.bool_or(F.lit(False) if malformed is None else malformed)
+                                            .alias("__bad")).where("NOT __bad")
     w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("__file", "__base",
                               F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from urbanmove.functions.times import event_time
-from urbanmove.operators.dedup import latest_per_key
 from urbanmove.operators.sizing import broadcast_if_small
 from urbanmove.plans import conform as cf
 from urbanmove.plans.jobs import Feeds
 from urbanmove.sources import feeds as fd
 from urbanmove.sources.landing import READ_OPTIONS, land_csv, landing_folder, month_rows
 from urbanmove.sources.staging import number_in_file_order
-from urbanmove.streaming.sinks import read_batches, run_to_end, staged_stream, write_batch
+from urbanmove.streaming.sinks import (day_text, days_of, merge_days, read_batches, read_days, run_to_end,
+                                       staged_stream, write_batch)
 from urbanmove.workspace import new_run_folder
 
+MALFORMED = "__malformed"
 ALL_DAYS = (dt.date(1, 1, 1), dt.date(9999, 12, 31))
 
 
@@ -39,24 +40,22 @@ def _payload(feed: fd.Feed):
 
 
 # ----- weather upsert -----------------------------------------------------
-WEATHER_STATE = ("location string, date_time string, record_id bigint, "
-                 + ", ".join(f"{m} string" for m in fd.WEATHER_MEASURES))
+WEATHER_COLUMNS = ("location", "date_time", "record_id", *fd.WEATHER_MEASURES)
+WEATHER_STATE = ", ".join(f"{c} {'bigint' if c == 'record_id' else 'string'}"
+                          for c in (*WEATHER_COLUMNS, "day"))
 
 
 def weather_upsert(stream: DataFrame, table: str, checkpoint: str):
     """Merge streamed readings by (location, date_time): the highest
-    ``record_id`` wins.  Each batch contributes its own winners; reading
-    keeps the overall winner per key."""
+    ``record_id`` wins."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, ["location", "date_time"])
-                    .select("location", "date_time", "record_id", *fd.WEATHER_MEASURES),
-                    table, batch_id)
+        merge_days(batch.select(*WEATHER_COLUMNS, day_text(event_time(fd.WEATHER)).alias("day")),
+                   table, batch_id, ["day", "location", "date_time"], "record_id")
     return _start(stream, handle, checkpoint)
 
 
 def current_weather(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, table, WEATHER_STATE),
-                          ["location", "date_time"]).drop("batch_id")
+    return read_days(spark, table, WEATHER_STATE).select(*WEATHER_COLUMNS)
 
 
 # ----- taxi facts ---------------------------------------------------------
@@ -73,8 +72,8 @@ def taxi_fact_upsert(stream: DataFrame, feed: fd.Feed, table: str, checkpoint: s
         facts = conform(keyed, *ALL_DAYS)
         with_key = (keyed.select(F.col("record_id").alias("staging_record_id"), "payload")
                     .join(facts, "staging_record_id"))
-        write_batch(with_key.select("payload", *TAXI_FACT_COLUMNS), f"{table}/{feed.name}",
-                    batch_id, partition_by="date_id")
+        merge_days(with_key.select("payload", *TAXI_FACT_COLUMNS, day_text(F.col("date_id")).alias("day")),
+                   f"{table}/{feed.name}", batch_id, ["day", "payload"], "staging_record_id")
     return _start(stream, handle, checkpoint)
 
 
@@ -82,72 +81,74 @@ TAXI_FACT_SCHEMA = (
     "payload string, hour_id int, city_id int, trip_passengers int, "
     "trip_distance decimal(18,4), trip_duration decimal(18,4), trip_cost_fare decimal(18,4), "
     "trip_cost_tip decimal(18,4), trip_cost_total decimal(18,4), staging_record_id bigint, "
-    "date_id date")
+    "date_id date, day string")
 
 
 def current_taxi_facts(spark: SparkSession, table: str) -> DataFrame:
-    parts = []
-    for feed in (fd.DC_TAXI, fd.NY_TAXI):
-        rows = read_batches(spark, f"{table}/{feed.name}", TAXI_FACT_SCHEMA)
-        parts.append(latest_per_key(rows, ["payload"], order="staging_record_id"))
-    return parts[0].unionByName(parts[1]).select(*TAXI_FACT_COLUMNS)
+    dc, ny = (read_days(spark, f"{table}/{feed.name}", TAXI_FACT_SCHEMA).select(*TAXI_FACT_COLUMNS)
+              for feed in (fd.DC_TAXI, fd.NY_TAXI))
+    return dc.unionByName(ny)
 
 
-# ----- hourly departures --------------------------------------------------
-def hourly_departures(stream: DataFrame, table: str, checkpoint: str):
-    """Distinct NY trips counted per start station and hourly event-time window.
+# ----- first-seen trips ---------------------------------------------------
+FIRST_SEEN_SCHEMA = ("payload string, record_id bigint, starttime string, start_station_id string, "
+                     "day string")
+
+
+def pass_new_trips(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Store and return the trips of a batch that no earlier batch had, each
+    with its lowest ``record_id``.  Copies start on one day, so only stored trips
+    of the batch's own days are searched."""
+    spark = batch.sparkSession
+    trips = batch.select("record_id", "starttime", "start_station_id",
+                         F.to_json(_payload(fd.NY_BIKE)).alias("payload"),
+                         day_text(event_time(fd.NY_BIKE)).alias("day"))
+    seen = read_batches(spark, table, FIRST_SEEN_SCHEMA).where(
+        (F.col("batch_id") < batch_id) & F.col("day").isin(days_of(trips)))
+    firsts = trips.groupBy("day", "payload").agg(
+        F.min("record_id").alias("record_id"), F.first("starttime").alias("starttime"),
+        F.first("start_station_id").alias("start_station_id"))
+    write_batch(firsts.join(seen.select("day", "payload"), ["day", "payload"], "left_anti"),
+                table, batch_id, partition_by="day")
+    return read_batches(spark, table, FIRST_SEEN_SCHEMA).where(F.col("batch_id") == batch_id)
 
-    Deduplication and window counts are Spark's own stateful operators; no
-    watermark is set, because rows arriving weeks late must still count, so
-    the state keeps every window open.  Update mode hands each batch the
-    windows whose counts changed; reading keeps the latest count per window.
-    """
-    counts = (stream.withColumn("event_ts", event_time(fd.NY_BIKE))
-              .where(F.col("event_ts").isNotNull() & F.col("start_station_id").isNotNull())
-              .dropDuplicates(list(fd.NY_BIKE.columns))
-              .groupBy("start_station_id", F.window("event_ts", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("departures"))
-              .select("start_station_id", F.col("window.start").alias("window_start"),
-                      "departures"))
 
+def first_seen_trips(stream: DataFrame, table: str, checkpoint: str):
+    """Pass each distinct NY trip once, with the record id of its first copy.
+    Passed rows are never retracted."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-    return (counts.writeStream.outputMode("update").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        pass_new_trips(batch, table, batch_id)
+    return _start(stream, handle, checkpoint)
 
 
-def current_departures(spark: SparkSession, table: str) -> DataFrame:
-    rows = read_batches(spark, table,
-                        "start_station_id string, window_start timestamp_ntz, departures bigint")
-    return latest_per_key(rows, ["start_station_id", "window_start"], order="batch_id").drop(
-        "batch_id")
+def passed_trips(spark: SparkSession, table: str) -> DataFrame:
+    return read_batches(spark, table, FIRST_SEEN_SCHEMA).select("record_id", "starttime")
 
 
-# ----- first-seen trips ---------------------------------------------------
-def first_seen_trips(stream: DataFrame, table: str, checkpoint: str):
-    """Pass each distinct NY trip once, with the record id of its first copy.
+# ----- hourly departures --------------------------------------------------
+DEPARTURES_SCHEMA = "start_station_id string, window_start timestamp_ntz, departures bigint"
 
-    Per batch, the lowest ``record_id`` per payload is kept and payloads
-    already passed by earlier batches are dropped by an anti join against the
-    passed rows of the same start dates; passed rows are never retracted.
+
+def hourly_departures(stream: DataFrame, table: str, checkpoint: str):
+    """Distinct NY trips counted per start station and hour of their start.
+
+    Rows weeks late still count, so no watermark could ever close a window.
+    The trips already counted are therefore kept as files by day, not as state
+    in memory, and each batch adds the counts of its new trips.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = (batch.groupBy(F.to_json(_payload(fd.NY_BIKE)).alias("payload"))
-                  .agg(F.min_by(F.struct("record_id", "starttime"), "record_id").alias("r"))
-                  .select("payload", "r.record_id", "r.starttime"))
-        seen = read_batches(spark, table, FIRST_SEEN_SCHEMA).where(
-            F.col("batch_id") < batch_id)
-        fresh = firsts.join(seen.select("payload"), "payload", "left_anti")
-        write_batch(fresh, table, batch_id)
+        new = pass_new_trips(batch, f"{table}/trips", batch_id).withColumn("event_ts", event_time(fd.NY_BIKE))
+        counts = (new.where(F.col("event_ts").isNotNull() & F.col("start_station_id").isNotNull())
+                  .groupBy("start_station_id", F.window("event_ts", "1 hour"))
+                  .agg(F.count(F.lit(1)).alias("departures"))
+                  .select("start_station_id", F.col("window.start").alias("window_start"), "departures"))
+        write_batch(counts, f"{table}/counts", batch_id)
     return _start(stream, handle, checkpoint)
 
 
-FIRST_SEEN_SCHEMA = "payload string, record_id bigint, starttime string"
-
-
-def passed_trips(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table, FIRST_SEEN_SCHEMA).select("record_id", "starttime")
+def current_departures(spark: SparkSession, table: str) -> DataFrame:
+    return (read_batches(spark, f"{table}/counts", DEPARTURES_SCHEMA)
+            .groupBy("start_station_id", "window_start").agg(F.sum("departures").alias("departures")))
 
 
 # ----- late-row alerts ----------------------------------------------------
@@ -193,35 +194,43 @@ def stage_landing_stream(spark: SparkSession, feed: fd.Feed, watch: str, table:
                          checkpoint: str, files_per_batch: int | None = None):
     """Stage every new CSV file under ``watch`` once, with lineage.
 
-    Record ids continue above those of earlier batches and follow file order
-    within a batch; a file with a malformed line fails its batch, so nothing
-    of it is staged.
+    Record ids continue above those of earlier batches and follow arrival and
+    line order within a batch.  Of a file with a malformed line nothing is
+    staged; ``rejected_files`` lists it, and the stream goes on.
     """
-    reader = (spark.readStream.schema(feed.payload_schema()).options(**READ_OPTIONS)
-              .option("mode", "FAILFAST").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.csv"))
+    reader = (spark.readStream.schema(feed.payload_schema().add(MALFORMED, "string")).options(**READ_OPTIONS)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MALFORMED)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.csv(watch).select("*", F.col("_metadata.file_path").alias("__file"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                       for f in feed.staging_schema().fields if f.name != "event_date")
+    stream = reader.csv(watch).select(
+        "*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("__file"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, table, schema + ", event_date date").where(
-            F.col("batch_id") < batch_id)
-        top = prior.agg(F.max("record_id")).first()[0] or 0
-        rows = number_in_file_order(batch, top).withColumns({
+        malformed = F.col(MALFORMED).isNotNull()
+        write_batch(batch.where(malformed).select("__file.file_path").distinct(), f"{table}/rejected", batch_id)
+        last = read_batches(spark, f"{table}/last-ids", "record_id bigint").where(F.col("batch_id") < batch_id)
+        top = last.agg(F.max("record_id")).first()[0] or 0
+        rows = number_in_file_order(batch, top, malformed).withColumns({
             "ingested_at": F.current_timestamp(),
             "source_system": F.lit(feed.source_system),
             "event_date": event_time(feed).cast("date")})
-        write_batch(rows.select(*feed.staging_schema().fieldNames()), table, batch_id)
-    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+        write_batch(rows.select(*feed.staging_schema().fieldNames()), f"{table}/rows", batch_id)
+        write_batch(staged_by_stream(spark, feed, table, batch_id).agg(F.max("record_id").alias("record_id")),
+                    f"{table}/last-ids", batch_id)
+    return _start(stream, handle, checkpoint)
 
 
-def staged_by_stream(spark: SparkSession, feed: fd.Feed, table: str) -> DataFrame:
+def staged_by_stream(spark: SparkSession, feed: fd.Feed, table: str, batch_id: int | None = None) -> DataFrame:
+    """All staged rows, or those of one batch."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.staging_schema().fields)
-    return read_batches(spark, table, schema).drop("batch_id")
+    rows = read_batches(spark, f"{table}/rows", schema)
+    return (rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)).drop("batch_id")
+
+
+def rejected_files(spark: SparkSession, table: str) -> DataFrame:
+    """Paths of the landed files that were set aside for a malformed line."""
+    return read_batches(spark, f"{table}/rejected", "file_path string").select("file_path")
 
 
 # ----- entry points over staged feeds ------------------------------------
