@@ -20,7 +20,7 @@ from urbanmove.functions.geo import great_circle_km
 from urbanmove.functions.numbers import (as_double, integer_id, measure, miles_to_km,
                                          whole_count)
 from urbanmove.functions.times import (elapsed_seconds, event_time, parse_local_time)
-from urbanmove.operators.dedup import dedup_full_payload, latest_per_key
+from urbanmove.operators.dedup import latest_per_key
 from urbanmove.operators.lookup import city_of_location, city_of_source
 from urbanmove.operators.sizing import broadcast_within
 from urbanmove.operators.stations import name_segments, validity_ranges
@@ -31,6 +31,8 @@ TAXI_COLUMNS = [
     "trip_cost_fare", "trip_cost_tip", "trip_cost_total", "pickup_latitude",
     "pickup_longitude", "dropoff_latitude", "dropoff_longitude", "staging_record_id",
 ]
+# More than the largest city id.
+CITY_SLOTS = 1000
 BIKE_COLUMNS = [
     "date_id", "hour_id", "city_id", "start_object_id", "end_object_id", "start_station_id",
     "end_station_id", "trip_distance", "trip_duration", "staging_record_id",
@@ -53,14 +55,22 @@ def rows_in_days(staged: DataFrame, feed: fd.Feed, first, last) -> DataFrame:
 
 
 def trips_of_days(staged: DataFrame, feed: fd.Feed, first, last) -> DataFrame:
-    """Deduplicated rows of the range: one per distinct payload."""
-    return dedup_full_payload(rows_in_days(staged, feed, first, last), feed.columns)
+    """One row per distinct payload of the range, with the ``record_id`` and the
+    ``city_id`` of its latest copy.
+
+    Both are packed into one number, so that Spark can find the latest copy by a
+    hash aggregate, which combines copies before the shuffle and sorts nothing.
+    """
+    city = F.coalesce(city_of_source(F.col("source_system")), F.lit(0))
+    latest = F.max(F.col("record_id") * CITY_SLOTS + city).alias("latest")
+    city_id = F.nullif(F.col("latest") % CITY_SLOTS, F.lit(0)).cast("int")
+    return (rows_in_days(staged, feed, first, last).groupBy(*feed.columns, "event_ts").agg(latest)
+            .withColumns({"record_id": F.expr(f"latest DIV {CITY_SLOTS}"), "city_id": city_id}).drop("latest"))
 
 
 def _keys() -> list[Column]:
     return [F.col("event_ts").cast("date").alias("date_id"),
-            F.hour("event_ts").alias("hour_id"),
-            city_of_source(F.col("source_system")).alias("city_id")]
+            F.hour("event_ts").alias("hour_id"), F.col("city_id")]
 
 
 def conform_dc_taxi(staged: DataFrame, first, last) -> DataFrame:
@@ -200,7 +210,7 @@ def unmatched_bike_trips(dc: DataFrame, ny: DataFrame, dim: DataFrame, first, la
                                 (fd.NY_BIKE, ny, match_ny_stations)):
         m = match(trips_of_days(staged, feed, first, last), dim)
         parts.append(m.where(~_both_matched()).select(
-            city_of_source(F.col("source_system")).alias("city_id"),
+            "city_id",
             F.col("record_id").alias("staging_record_id"),
             F.col("event_ts").cast("date").alias("date_id"),
             _missing_end().alias("missing")))

@@ -7,7 +7,6 @@ needed to number rows.  A taxi location row shares its trip's id.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from urbanmove.operators.keys import fact_id
 from urbanmove.plans.conform import (conform_dc_bike, conform_dc_taxi, conform_ny_bike,
                                      conform_ny_taxi, conform_weather)
 from urbanmove.sources import feeds as fd
+from urbanmove.workspace import written_once
 
 
 def taxi_trips(dc_taxi: DataFrame, ny_taxi: DataFrame, first, last) -> DataFrame:
@@ -63,19 +63,18 @@ def load_taxi_days(wh, dc_taxi: DataFrame, ny_taxi: DataFrame, first, last) -> N
     Trips are conformed once and feed both writes; the location partitions of
     the same days are replaced, which removes the children of earlier trips.
     """
-    trips = taxi_trips(dc_taxi, ny_taxi, first, last).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with written_once(taxi_trips(dc_taxi, ny_taxi, first, last), "taxi-trips") as trips:
         wh.replace_days("fact_taxi_trips", trips, first, last)
         wh.replace_days("fact_taxi_trip_locations", taxi_locations(trips), first, last)
-    finally:
-        trips.unpersist()
 
 
 def load_bike_days(wh, dc_bike: DataFrame, ny_bike: DataFrame, dim: DataFrame,
                    first, last, first_covers_earlier: bool = False) -> None:
-    wh.replace_days("fact_bike_trips", bike_trips(dc_bike, ny_bike, dim, first, last,
-                                                  first_covers_earlier), first, last)
+    with written_once(bike_trips(dc_bike, ny_bike, dim, first, last, first_covers_earlier),
+                      "bike-trips") as trips:
+        wh.replace_days("fact_bike_trips", trips, first, last)
 
 
 def load_weather_days(wh, weather: DataFrame, first, last) -> None:
-    wh.replace_days("fact_weather", weather_readings(weather, first, last), first, last)
+    with written_once(weather_readings(weather, first, last), "weather-readings") as readings:
+        wh.replace_days("fact_weather", readings, first, last)

@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,27 +180,25 @@ class Warehouse:
     def replace_days(self, table: str, df: DataFrame, first, last) -> None:
         """Make the ``date_id`` days ``first``..``last`` of ``table`` hold exactly
         ``df``'s rows; other days are untouched.  ``df`` must only hold days of
-        the range."""
-        cols = self.schema_of(table).fieldNames()
-        rows = df.select(*cols)
-        if len(days_between(first, last)) > 1:
+        the range, and is read more than once, so callers pass written rows."""
+        def days(rows: DataFrame) -> set[dt.date]:
+            return {r["date_id"] for r in rows.select("date_id").distinct().collect()}
+
+        rows = df.select(*self.schema_of(table).fieldNames())
+        present = days(rows)
+        in_range = F.col("date_id").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))
+        emptied = days(self.read(table).where(in_range)) - present
+        if len(present) > 1:
             # Contiguous (day, id) ranges per task: a task writes files for
             # one or two days instead of every day, and a large day still
             # spreads over several tasks.
             rows = rows.repartitionByRange("date_id", "id")
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            present = {r["date_id"] for r in rows.groupBy("date_id").count().collect()}
-            if present:
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("date_id").parquet(self.path(table)))
-            empty = self.spark.createDataFrame([], self.schema_of(table)).drop("date_id")
-            for day in days_between(first, last):
-                if day not in present:
-                    empty.write.mode("overwrite").parquet(
-                        f"{self.path(table)}/date_id={day.isoformat()}")
-        finally:
-            rows.unpersist()
+        if present:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("date_id").parquet(self.path(table)))
+        empty = self.spark.createDataFrame([], self.schema_of(table)).drop("date_id")
+        for day in emptied:
+            empty.write.mode("overwrite").parquet(f"{self.path(table)}/date_id={day.isoformat()}")
 
     def append_staged(self, table: str, df: DataFrame) -> None:
         """Append staged rows, partitioned by ``event_date`` where the feed has one."""

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,17 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     path = new_run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def written_once(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written and read back for the steps of a ``with`` block, which ends
+    with the removal of the written folder."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
