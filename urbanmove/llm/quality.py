@@ -144,21 +144,25 @@ def learn_rules(x: np.ndarray, bad: np.ndarray, least_precision: float = 0.95,
                 least_rows: int = 5, most_rules: int = 16) -> list[Rule]:
     """Sequential covering: learn a rule, take away the rows it covers, go on.
 
-    Every third row is kept for pruning.  Learning ends with the first rule
-    that covers too few held-out rows or too many good ones.
+    Every third row is kept for pruning.  A rule that covers too few held-out
+    rows or too many good ones is learned again with another third held out;
+    learning ends when all three fail.
     """
+    def sound_rule(held: np.ndarray) -> Rule:
+        rule = grow_rule(x[~held], bad[~held])
+        if rule:
+            rule = prune_rule(rule, x[held], bad[held])
+        checked = bad[held & covers(rule, x)]
+        return rule if len(checked) >= least_rows and checked.mean() >= least_precision else ()
+
     rules: list[Rule] = []
     while len(rules) < most_rules and bad.any():
-        held = np.arange(len(x)) % 3 == 0
-        rule = grow_rule(x[~held], bad[~held])
-        if not rule:
-            break
-        rule = prune_rule(rule, x[held], bad[held])
-        inside = covers(rule, x)
-        checked = bad[held & inside]
-        if len(checked) < least_rows or checked.mean() < least_precision:
+        thirds = (np.arange(len(x)) % 3 == third for third in range(3))
+        rule = next(filter(None, map(sound_rule, thirds)), None)
+        if rule is None:
             break
         rules.append(rule)
+        inside = covers(rule, x)
         x, bad = x[~inside], bad[~inside]
     return rules
 
