@@ -7,6 +7,9 @@ needed to number rows.  A taxi location row shares its trip's id.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,24 +60,31 @@ def weather_readings(weather: DataFrame, first, last) -> DataFrame:
         "id", fact_id(F.col("staging_record_id"), fd.WEATHER.source_id))
 
 
-def load_taxi_days(wh, dc_taxi: DataFrame, ny_taxi: DataFrame, first, last) -> None:
-    """Replace the range's taxi facts and their location rows.
+def _on(rows: DataFrame, only: Collection[dt.date] | None) -> DataFrame:
+    return rows if only is None else rows.where(F.col("date_id").isin(*only))
+
+
+def load_taxi_days(wh, dc_taxi: DataFrame, ny_taxi: DataFrame, first, last,
+                   only: Collection[dt.date] | None = None) -> None:
+    """Replace the range's taxi facts and their location rows, or those of the
+    range's days in ``only``.
 
     Trips are conformed once and feed both writes; the location partitions of
     the same days are replaced, which removes the children of earlier trips.
     """
-    with written_once(taxi_trips(dc_taxi, ny_taxi, first, last), "taxi-trips") as trips:
-        wh.replace_days("fact_taxi_trips", trips, first, last)
-        wh.replace_days("fact_taxi_trip_locations", taxi_locations(trips), first, last)
+    with written_once(_on(taxi_trips(dc_taxi, ny_taxi, first, last), only), "taxi-trips") as trips:
+        wh.replace_days("fact_taxi_trips", trips, first, last, only)
+        wh.replace_days("fact_taxi_trip_locations", taxi_locations(trips), first, last, only)
 
 
 def load_bike_days(wh, dc_bike: DataFrame, ny_bike: DataFrame, dim: DataFrame,
-                   first, last, first_covers_earlier: bool = False) -> None:
-    with written_once(bike_trips(dc_bike, ny_bike, dim, first, last, first_covers_earlier),
+                   first, last, first_covers_earlier: bool = False,
+                   only: Collection[dt.date] | None = None) -> None:
+    with written_once(_on(bike_trips(dc_bike, ny_bike, dim, first, last, first_covers_earlier), only),
                       "bike-trips") as trips:
-        wh.replace_days("fact_bike_trips", trips, first, last)
+        wh.replace_days("fact_bike_trips", trips, first, last, only)
 
 
-def load_weather_days(wh, weather: DataFrame, first, last) -> None:
-    with written_once(weather_readings(weather, first, last), "weather-readings") as readings:
-        wh.replace_days("fact_weather", readings, first, last)
+def load_weather_days(wh, weather: DataFrame, first, last, only: Collection[dt.date] | None = None) -> None:
+    with written_once(_on(weather_readings(weather, first, last), only), "weather-readings") as readings:
+        wh.replace_days("fact_weather", readings, first, last, only)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,10 +178,12 @@ class Warehouse:
                     w = w.partitionBy(part)
                 w.parquet(self.path(table))
 
-    def replace_days(self, table: str, df: DataFrame, first, last) -> None:
-        """Make the ``date_id`` days ``first``..``last`` of ``table`` hold exactly
-        ``df``'s rows; other days are untouched.  ``df`` must only hold days of
-        the range, and is read more than once, so callers pass written rows."""
+    def replace_days(self, table: str, df: DataFrame, first, last,
+                     only: Collection[dt.date] | None = None) -> None:
+        """Make the ``date_id`` days ``first``..``last`` of ``table``, or those of
+        them in ``only``, hold exactly ``df``'s rows; other days are untouched.
+        ``df`` must only hold such days, and is read more than once, so callers
+        pass written rows."""
         def days(rows: DataFrame) -> set[dt.date]:
             return {r["date_id"] for r in rows.select("date_id").distinct().collect()}
 
@@ -188,6 +191,8 @@ class Warehouse:
         present = days(rows)
         in_range = F.col("date_id").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))
         emptied = days(self.read(table).where(in_range)) - present
+        if only is not None:
+            emptied &= set(only)
         if len(present) > 1:
             # Contiguous (day, id) ranges per task: a task writes files for
             # one or two days instead of every day, and a large day still
