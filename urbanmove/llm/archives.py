@@ -8,7 +8,8 @@ which name that record and hold no payload.  The archives are gzip files.
 from __future__ import annotations
 
 import gzip
-from typing import Iterator
+import io
+from typing import BinaryIO, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 20_000
 RECORDS_PER_BATCH = 500
+BYTES_PER_BATCH = 16 << 20
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -73,21 +75,24 @@ def write_archives(pages: DataFrame, folder: str, written: str, least_bytes: int
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """Records of an uncompressed archive, found by their lengths alone."""
-    at = 0
-    while at < len(archive):
-        head = archive.index(b"\r\n\r\n", at) + 4
-        fields = dict(line.split(": ", 1) for line in archive[at:head - 4].decode().split(LINE)[1:])
-        end = head + int(fields["Content-Length"])
-        body = archive.index(b"\r\n\r\n", head, end) + 4
-        http = dict(line.split(": ", 1) for line in archive[head:body - 4].decode().split(LINE)[1:])
+def _headers(lines: BinaryIO) -> dict[str, str]:
+    """The fields of a header, whose last line is empty."""
+    return dict(line.decode().removesuffix(LINE).split(": ", 1) for line in iter(lines.readline, LINE.encode()))
+
+
+def parse_records(archive: BinaryIO) -> Iterator[dict]:
+    """Records of an uncompressed archive, read one by one by their lengths alone."""
+    while archive.readline():
+        fields = _headers(archive)
+        body = io.BytesIO(archive.read(int(fields["Content-Length"])))
+        body.readline()
+        http = _headers(body)
         yield {"page_id": _page(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"],
                "record_type": fields["WARC-Type"],
                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                "payload_bytes": int(http["Content-Length"]),
-               "refers_to": _page(fields.get("WARC-Refers-To")), "payload": archive[body:end]}
-        at = end + 4
+               "refers_to": _page(fields.get("WARC-Refers-To")), "payload": body.read()}
+        archive.read(len(LINE * 2))
 
 
 def _page(name: str | None) -> int | None:
@@ -103,17 +108,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives that ``write_archives`` left in ``folder``.
 
     ``payload`` is empty for revisit records; their length and digest are those
-    of the payload they refer to.
+    of the payload they refer to.  An archive is unpacked as it is read, so a task
+    holds its compressed bytes and one batch of records.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for record in parse_records(gzip.decompress(content.as_py())):
-                    rows.append(record)
-                    if len(rows) == RECORDS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD)
-                        rows = []
+                rows, held = [], 0
+                with gzip.open(io.BytesIO(content.as_py())) as archive:
+                    for record in parse_records(archive):
+                        rows.append(record)
+                        held += len(record["payload"])
+                        if len(rows) == RECORDS_PER_BATCH or held >= BYTES_PER_BATCH:
+                            yield pa.RecordBatch.from_pylist(rows, RECORD)
+                            rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     return (spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
