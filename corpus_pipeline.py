@@ -22,9 +22,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat that id stay too.  Rows without an id, which nothing can
+    tell apart, all stay.
+    """
     firsts = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS)
+    kept = docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS)
+    return kept.unionByName(docs.where("doc_id IS NULL").select(*COLUMNS))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -104,3 +104,11 @@ def test_pipeline(spark, folder, texts):
     assert set(kept["personal_data"]) == set(kept["decontamination"]) <= set(kept["near_duplicates"])
     packed = corpus_pipeline.run(spark, folder).collect()
     plain.check_packing(kept["personal_data"], packed)
+
+
+def test_documents_without_an_id_are_not_taken_for_copies(spark):
+    rows = [(None, "one text", "en", "a", 8), (None, "one text", "en", "a", 8), (1, "one text", "en", "a", 8),
+            (2, "one text", "en", "a", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [1, None, None]
