@@ -114,6 +114,18 @@ def test_chains_keep_every_close_pair(spark, most_bits):
     assert shared.where("NOT arrays_overlap(a, b)").count() == 0
 
 
+@pytest.mark.parametrize("others", [1, 2])
+def test_links_across_the_top_bit(spark, others):
+    """Fingerprints that differ in the sign bit and in one or two others are linked."""
+    pick = np.random.default_rng(others)
+    a = pick.integers(-2**63, 2**63 - 1, 300)
+    flips = np.array([1 << 63 | sum(1 << int(b) for b in pick.choice(63, others, replace=False)) for _ in a], np.uint64)
+    b = (a.view(np.uint64) ^ flips).view(np.int64)
+    prints = spark.createDataFrame([(p,) for p in [*a.tolist(), *b.tolist()]], "bits long")
+    found = {frozenset(r) for r in near_duplicates.find_links(prints, 3).collect()}
+    assert found == {frozenset(p) for p in zip(a.tolist(), b.tolist())}
+
+
 def test_crowded_keys_are_compared_in_blocks(spark, monkeypatch):
     """A dense cluster, a chain and single prints give the same groups in small blocks."""
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)

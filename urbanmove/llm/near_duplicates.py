@@ -120,7 +120,8 @@ def connecting_links(groups: np.ndarray, prints: np.ndarray, most_bits: int) ->
             break
         differing = prints[first] ^ prints[first + step]
         candidate = np.flatnonzero(within_chain(differing, most_bits))
-        close = candidate[np.bitwise_count(differing[candidate]) <= most_bits]
+        # Of a signed number, the bits of its absolute value would be counted.
+        close = candidate[np.bitwise_count(differing[candidate].view(np.uint64)) <= most_bits]
         a.append(first[close])
         b.append(first[close] + step)
         held, step = held + len(close), step + 1
