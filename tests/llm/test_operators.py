@@ -1,5 +1,6 @@
 """Parts of the operators that whole-table results do not show."""
 
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,19 @@ def test_licence_notices_in_order():
     assert licenses.find_licences("We compare the MIT License with others.") == []
 
 
+@pytest.mark.parametrize("first, mark, last", [
+    ("", "", ""), ("", "# ", ""), ("", "// ", ""), ("/*\n", " * ", "\n */"), ("", ";; ", ""), ("", "-- ", "")])
+@pytest.mark.parametrize("between", ["\n", "\n\n"])
+def test_licence_notices_in_comments(first, mark, last, between):
+    """Wrapped notices are found below a copyright line and above code."""
+    for number, (licence, names) in enumerate(licenses.RULES):
+        if len(names) > 1:
+            notice = between.join(textwrap.fill(licenses.SENTENCES[s], 70) for s in names)
+            lines = f"Copyright 2020 Somebody\n{notice}".split("\n")
+            text = first + "\n".join((mark + line).rstrip() for line in lines) + last + "\nimport os\n"
+            assert [(f.licence, f.rule) for f in licenses.find_licences(text)] == [(licence, number)]
+
+
 def test_roles_out_of_order_are_reported(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "assistant", "d")],
                                   "conv_id long, turn long, role string, text string")

@@ -73,6 +73,8 @@ RULES = (
 SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+(?=[\"'(]?[A-Z0-9*-])|\n\s*\n")
 NOT_WORD = re.compile(r"[^a-z0-9.]+")
 LIST_MARK = re.compile(r"^(?:[0-9]+\. |\* |- )")
+# What marks a line of source code as a comment.
+COMMENT_MARK = re.compile(r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|;+|--+|%+)[ \t]*")
 
 
 class Found(NamedTuple):
@@ -89,13 +91,30 @@ def normalised(sentence: str) -> str:
 
 KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
 LONGEST = max(map(len, SENTENCES.values())) * 2
+BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words) + 1)}
+
+
+def unwrapped(lines: list[str]) -> Iterator[str]:
+    """The lines, with those over which a known sentence is wrapped as one."""
+    at = 0
+    while at < len(lines):
+        said, end, last = "", at, at + 1
+        while end < len(lines) and len(lines[end]) <= LONGEST:
+            said = f"{said} {normalised(lines[end])}".strip()
+            end += 1
+            if said not in BEGINNINGS:
+                break
+            if said in KNOWN:
+                last = end
+        yield "\n".join(lines[at:last])
+        at = last
 
 
 def sentences_of(text: str) -> Iterator[str]:
-    """Sentences, and the lines of those that no stop ends, in order."""
-    for part in SENTENCE_END.split(text):
+    """Sentences, and the lines of those that no stop ends, in order, without comment marks."""
+    for part in SENTENCE_END.split(COMMENT_MARK.sub("", text)):
         if part and (len(part) > LONGEST or normalised(part) not in KNOWN) and "\n" in part:
-            yield from part.split("\n")
+            yield from unwrapped(part.split("\n"))
         elif part:
             yield part
 
