@@ -96,6 +96,22 @@ def test_licence_notices_in_comments(first, mark, last, between):
             assert [(f.licence, f.rule) for f in licenses.find_licences(text)] == [(licence, number)]
 
 
+def test_every_licence_rule_finds_its_notice():
+    for number, (licence, names) in enumerate(licenses.RULES):
+        text = "Some text.\n" + "\n".join(licenses.SENTENCES[s] for s in names) + "\nMore text."
+        assert [(f.licence, f.rule) for f in licenses.find_licences(text)] == [(licence, number)]
+    assert {"LGPL-2.1-or-later", "AGPL-3.0-or-later", "MPL-2.0", "ISC", "Unlicense"} <= {r[0] for r in licenses.RULES}
+
+
+def test_all_rights_reserved():
+    def found(text: str) -> list[str]:
+        return [f.licence for f in licenses.find_licences(text)]
+
+    assert found("Some text\nAll rights reserved.\nmore text") == [licenses.RESERVED]
+    assert found("Copyright 2020 Somebody. All rights reserved.\nLicensed under the MIT License.") == ["MIT"]
+    assert found("All rights reserved. Other text. Licensed under the MIT License.") == [licenses.RESERVED, "MIT"]
+
+
 def test_roles_out_of_order_are_reported(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "assistant", "d")],
                                   "conv_id long, turn long, role string, text string")

@@ -42,8 +42,32 @@ SENTENCES = {
     "cc-by-nc-4-line": "Licensed under CC BY-NC 4.0.",
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc0-line": "Licensed under CC0 1.0.",
+    "lgpl-2.1-line": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3-line": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "lgpl-2.1-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-hope": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl-see": "See the GNU Lesser General Public License for more details.",
+    "agpl-3-line": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "agpl-3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-see": "See the GNU Affero General Public License for more details.",
+    "mpl-2-line": "Licensed under the Mozilla Public License, version 2.0.",
+    "mpl-2-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-2-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "mpl-2-copy-https": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "isc-line": "Released under the ISC License.",
+    "isc-licensed": "Licensed under the ISC License.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "unlicense-line": "Released under the Unlicense.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
+    "unlicense-anyone": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    "all-rights": "All rights reserved.",
 }
 
+# Names no licence; before a notice it belongs to that notice's copyright line.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # Rules in order of precedence: licence, then the sentences it takes, in order.
 RULES = (
     ("Apache-2.0", ("apache-2-grant", "apache-copy", "apache-address", "apache-disclaimer", "apache-see")),
@@ -66,11 +90,33 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-4-line",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-line",)),
     ("CC0-1.0", ("cc0-line",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-grant", "lgpl-hope", "lgpl-see")),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-grant",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-grant", "gpl-hope", "lgpl-see")),
+    ("LGPL-3.0-or-later", ("lgpl-3-grant",)),
+    ("LGPL-2.1-only", ("lgpl-2.1-line",)),
+    ("LGPL-3.0-only", ("lgpl-3-line",)),
+    ("AGPL-3.0-or-later", ("agpl-3-grant", "gpl-hope", "agpl-see")),
+    ("AGPL-3.0-or-later", ("agpl-3-grant",)),
+    ("AGPL-3.0-only", ("agpl-3-line",)),
+    ("MPL-2.0", ("mpl-2-grant", "mpl-2-copy")),
+    ("MPL-2.0", ("mpl-2-grant", "mpl-2-copy-https")),
+    ("MPL-2.0", ("mpl-2-grant",)),
+    ("MPL-2.0", ("mpl-2-line",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("ISC", ("isc-line",)),
+    ("ISC", ("isc-licensed",)),
+    ("Unlicense", ("unlicense-grant", "unlicense-anyone")),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Unlicense", ("unlicense-line",)),
+    (RESERVED, ("all-rights",)),
 )
 
 # A sentence ends at a stop and white space before a capital, or at an empty line
-# or list mark; a single line break inside a notice is only wrapping.
-SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+(?=[\"'(]?[A-Z0-9*-])|\n\s*\n")
+# or list mark; a single line break inside a notice is only wrapping.  The stop of
+# "v. 2.0" ends none.
+SENTENCE_END = re.compile(r"(?<=[.:;!?])(?<!\bv\.)\s+(?=[\"'(]?[A-Z0-9*-])|\n\s*\n")
 NOT_WORD = re.compile(r"[^a-z0-9.]+")
 LIST_MARK = re.compile(r"^(?:[0-9]+\. |\* |- )")
 # What marks a line of source code as a comment.
@@ -86,7 +132,7 @@ class Found(NamedTuple):
 def normalised(sentence: str) -> str:
     """Lower case, words only, with inner stops such as that of ``2.0``."""
     sentence = NOT_WORD.sub(" ", LIST_MARK.sub("", sentence.strip()).lower())
-    return " ".join(w.strip(".") for w in sentence.split())
+    return " ".join(filter(None, (w.strip(".") for w in sentence.split())))
 
 
 KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
@@ -132,7 +178,8 @@ def find_licences(text: str | None) -> list[Found]:
                 break
         else:
             at += 1
-    return found
+    return [f for f, after in zip(found, [*found[1:], None])
+            if f.licence != RESERVED or not after or after.licence == RESERVED or after.sentence > f.sentence + 1]
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
