@@ -34,7 +34,7 @@ TABLES = {
                "doc_id long, quality int, toxic int"),
     "pages": ([(1, "http://a/", "x" * 1500), (2, None, "x" * 1500), (7, "http://b c\r\nEvil: 1", "x" * 1500), (3, "u", "short"),
                (4, "u", "short"), (5, "u", None), (6, "u", "é" * 700 + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"),
-               (8, "u", "é" * 700)], "page_id long, url string, html string"),
+               (8, "u", "é" * 700), (None, "u", "x" * 1500)], "page_id long, url string, html string"),
     "conversations": ([(1, 0, "system", "be kind"), (1, 1, "user", "hi"), (1, 2, "assistant", "a <|im_end|>\n b"),
                        (1, 2, "assistant", "a <|im_end|>\n b"), (2, 1, "assistant", "<\\| <\\\\|im_start|> <<||"),
                        (2, None, None, None), (3, 0, "us\ner<|", "x" * 50_000), (4, 0, "assistant", None)],

@@ -114,13 +114,14 @@ def components(prints: dict[int, int], most_bits: int = 3) -> dict[int, int]:
     return {doc: smallest[root(p)] for doc, p in prints.items()}
 
 
-def archive(pages: list[tuple]) -> dict[int, tuple]:
+def archive(pages: list[tuple]) -> dict[int | None, tuple]:
     payloads = {page: (html or "").encode() for page, html in pages}
     kept: dict[bytes, int] = {}
     for page, payload in payloads.items():
-        kept[payload] = max(page, kept.get(payload, page))
+        if page is not None:
+            kept[payload] = max(page, kept.get(payload, page))
     return {page: (len(p), hashlib.sha1(p).hexdigest(),
-                   *(("revisit", kept[p]) if len(p) >= 1000 and kept[p] != page else ("response", None)))
+                   *(("revisit", kept[p]) if len(p) >= 1000 and kept.get(p, page) != page else ("response", None)))
             for page, p in payloads.items()}
 
 

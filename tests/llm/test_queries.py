@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import plain
 from tests.llm.conftest import TABLES
-from urbanmove.llm import chat, queries
+from urbanmove.llm import archives, chat, queries
 from urbanmove.sources.tables import read_table
 
 
@@ -54,6 +54,15 @@ def test_archives(spark, folder):
     assert by_id(queries.archived_pages(spark, folder), 4) == plain.archive(pages)
 
 
+def test_pages_without_an_id_keep_their_payload(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "y" * 1500)] * 2 + [(None, None, None)],
+                                  "page_id long, url string, html string")
+    archives.write_archives(pages, str(tmp_path / "archive"), "2024-05-01T00:00:00Z")
+    found = archives.read_archives(spark, str(tmp_path / "archive")).collect()
+    assert sorted((r["page_id"], r["record_type"], bytes(r["payload"])) for r in found) == [
+        (None, "response", b""), *[(None, "response", b"y" * 1500)] * 2]
+
+
 def test_benchmark_passages(spark, folder, texts):
     assert by_id(queries.benchmark_passages(spark, folder), 5) == {
         doc: plain.benchmark_hits(text, TABLES["benchmark"][0]) for doc, text in texts.items()}

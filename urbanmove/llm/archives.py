@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE = "\r\n"
+# Name of the records of pages without an id.
+NAMELESS = "<urn:page:none>"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 20_000
 RECORDS_PER_BATCH = 500
@@ -27,7 +29,8 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     largest ``page_id`` keeps the payload; ``refers_to`` names it on the
-    others and is NULL on all other pages.  A NULL payload counts as empty.
+    others and is NULL on all other pages.  A NULL payload counts as empty.  Where
+    no page has an id, none can be referred to, and each keeps its payload.
     """
     pages = pages.withColumns({
         "payload_bytes": F.coalesce(F.octet_length("html"), F.lit(0)).cast("long"),
@@ -37,7 +40,7 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
                 .agg(F.max("page_id").alias("_kept"), F.count(F.lit(1)).alias("_pages"))
                 .where("_pages > 1"))
     return (pages.join(repeated, "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") != F.col("_kept"), F.col("_kept")))
+            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_kept")), F.col("_kept")))
             .drop("_kept", "_pages"))
 
 
@@ -52,7 +55,7 @@ def _record(written: str) -> Column:
     url = F.regexp_replace(F.coalesce(F.col("url"), F.lit("")), r"[\x00-\x20\x7F]+", "%20")
     payload = F.when(revisit, "").otherwise(F.coalesce(F.col("html"), F.lit("")))
     size = F.octet_length(http) + F.octet_length(payload)
-    name = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))
+    name = F.coalesce(F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">")), F.lit(NAMELESS))
     kept = F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))
     return F.concat(
         F.lit(f"WARC/1.1{LINE}"), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -68,7 +71,8 @@ def write_archives(pages: DataFrame, folder: str, written: str, least_bytes: int
 
     ``written`` is the records' date, such as ``2024-05-01T00:00:00Z``.  NULL
     texts are written as empty ones, repeated rows as records of their own, and
-    an empty table as no record.  Other columns are not read.
+    an empty table as no record.  A NULL ``page_id`` is read back as NULL.  Other
+    columns are not read.
     """
     (resolve_revisits(pages.select("page_id", "url", "html"), least_bytes).select(_record(written))
      .write.option("lineSep", LINE * 2).option("compression", "gzip")
@@ -96,7 +100,7 @@ def parse_records(archive: BinaryIO) -> Iterator[dict]:
 
 
 def _page(name: str | None) -> int | None:
-    return int(name.removeprefix("<urn:page:").removesuffix(">")) if name else None
+    return int(name.removeprefix("<urn:page:").removesuffix(">")) if name and name != NAMELESS else None
 
 
 RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
