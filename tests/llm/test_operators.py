@@ -64,6 +64,7 @@ def test_masking_and_context():
         or personal_data.masked(text).count("<NATIONAL_ID>") == 2  # the second lies near the context word too
     assert personal_data.masked("nothing here, version 1.2.3") == "nothing here, version 1.2.3"
     assert personal_data.masked("token = \"0641917ea4e9feb9\" set") == "token = \"<SECRET>\" set"
+    assert personal_data.masked(f"token={'0641917ea4e9feb9' * 20} set") == "token=<SECRET> set"
     assert personal_data.masked(None) is None
 
 

@@ -29,7 +29,7 @@ CARD_IN_CHAIN = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){
 PHONE_IN_CHAIN = re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])")
 IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}")
 NATIONAL_ID = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-SECRET = re.compile(r"[A-Za-z0-9](?<![A-Za-z0-9_][A-Za-z0-9])[A-Za-z0-9+/_-]{15,127}(?![A-Za-z0-9+/_-])")
+SECRET = re.compile(r"[A-Za-z0-9](?<![A-Za-z0-9_][A-Za-z0-9])[A-Za-z0-9+/_-]{15,}+")
 
 # Words within CONTEXT characters before a span that speak for or against its kind.
 CONTEXT = 40
