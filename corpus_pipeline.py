@@ -22,14 +22,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, one with the smallest id.
 
-    Rows that repeat that id stay too.  Rows without an id, which nothing can
-    tell apart, all stay.
+    Ids may repeat or be NULL; a row without an id is kept only where its whole
+    group has none.
     """
-    firsts = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS)
-    return kept.unionByName(docs.where("doc_id IS NULL").select(*COLUMNS))
+    # Written, since row numbers may differ when they are computed again.
+    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    groups = near_duplicates.group_near_duplicates(rows.select(key.alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select("doc_id._row")
+    return rows.join(firsts, "_row", "left_semi").select(*COLUMNS)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -115,9 +115,12 @@ def test_pipeline(spark, folder, texts):
     plain.check_packing(kept["personal_data"], packed)
 
 
-def test_documents_without_an_id_are_not_taken_for_copies(spark):
-    rows = [(None, "one text", "en", "a", 8), (None, "one text", "en", "a", 8), (1, "one text", "en", "a", 8),
-            (2, "one text", "en", "a", 8)]
+def test_one_row_of_each_group_is_kept(spark):
+    """Also where rows repeat an id or have none."""
+    texts = [(None, "one text"), (None, "one text"), (1, "one text"), (1, "one text"), (2, "one text"),
+             (None, "quite another"), (None, "quite another"), (1, "a third of them")]
+    rows = [(doc, text, "en", "a", len(text)) for doc, text in texts]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
-    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [1, None, None]
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [
+        ("a third of them", 1), ("one text", 1), ("quite another", None)]
