@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanmove.llm import (archives, decontamination, licenses, near_duplicates, packing, personal_data,
-                           quality, sharding, token_counts)
+                           quality, repeated_passages, sharding, token_counts)
 from urbanmove.llm.ranks import number_within
 from urbanmove.sources.tables import read_table
 from urbanmove.workspace import new_run_folder
@@ -103,3 +103,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes found elsewhere are removed."""
+    cleaned = repeated_passages.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                          "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
