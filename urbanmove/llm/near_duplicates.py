@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanmove.llm.memory import given_back_when_idle
 from urbanmove.workspace import materialize
 
 SEGMENTS = 8
@@ -153,13 +154,14 @@ def find_links(prints: DataFrame, most_bits: int) -> DataFrame:
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
-        for batch in batches:
-            rows = pa.Table.from_batches([*(kept.to_batches() if kept else []), batch])
-            last = _group_starts(rows)[-1]
-            kept = rows.slice(last)
-            yield _links_of(rows.slice(0, last), most_bits)
-        if kept:
-            yield _links_of(kept, most_bits)
+        with given_back_when_idle():
+            for batch in batches:
+                rows = pa.Table.from_batches([*(kept.to_batches() if kept else []), batch])
+                last = _group_starts(rows)[-1]
+                kept = rows.slice(last)
+                yield _links_of(rows.slice(0, last), most_bits)
+            if kept:
+                yield _links_of(kept, most_bits)
 
     return (dealt.repartition(*group).sortWithinPartitions(*group)
             .select(F.xxhash64(*group).alias("group"), "bits").mapInArrow(links, "a long, b long"))
@@ -215,7 +217,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3)
     """
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
+        with given_back_when_idle():
+            return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
     rows = materialize(docs.select("doc_id", prints(F.col("text").cast("binary")).alias("bits")), "fingerprints")
     distinct = materialize(rows.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")

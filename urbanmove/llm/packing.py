@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanmove.llm.memory import given_back_when_idle
 from urbanmove.llm.ranks import number_within
 from urbanmove.llm.vocabulary import encoder, load_vocabulary
 from urbanmove.workspace import new_run_folder
@@ -112,9 +113,9 @@ def encode_pieces(docs: DataFrame, vocabulary_path: str | None, window: int, end
 
     @F.arrow_udf("array<struct<start long, length long, ids_crc32 long, ids binary>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encode, end = encoder(vocabulary.value).encode, end_id.to_bytes(ID_BYTES, "little")
-        return pa.array([cut_ids(encode(t.as_py() or "") + end, window) for t in texts],
-                        pa.list_(PIECE))
+        with given_back_when_idle():
+            encode, end = encoder(vocabulary.value).encode, end_id.to_bytes(ID_BYTES, "little")
+            return pa.array([cut_ids(encode(t.as_py() or "") + end, window) for t in texts], pa.list_(PIECE))
 
     last = F.element_at("pieces", -1)
     return (docs.select("doc_id", F.monotonically_increasing_id().alias("row"),

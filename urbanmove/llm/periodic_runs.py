@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanmove.llm.memory import given_back_when_idle
+
 # Words of several texts that are searched together.
 WORDS_AT_ONCE = 1 << 19
 SHORTEST = 2
@@ -160,13 +162,14 @@ def add_runs(docs: DataFrame, least_words: int = 12) -> DataFrame:
     @F.arrow_udf("struct<runs array<struct<start long, length long, period long>>, collapsed string>")
     def search(texts: pa.Array) -> pa.Array:
         found, held, size = [], [], 0
-        for text in texts:
-            held.append((text.as_py() or b"").split())
-            size += len(held[-1]) + 1
-            if size >= WORDS_AT_ONCE:
-                found += search_texts(held, least_words)
-                held, size = [], 0
-        return pa.array(found + search_texts(held, least_words), FOUND)
+        with given_back_when_idle():
+            for text in texts:
+                held.append((text.as_py() or b"").split())
+                size += len(held[-1]) + 1
+                if size >= WORDS_AT_ONCE:
+                    found += search_texts(held, least_words)
+                    held, size = [], 0
+            return pa.array(found + search_texts(held, least_words), FOUND)
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
                        search(F.col("text").cast("binary")).alias("found"))

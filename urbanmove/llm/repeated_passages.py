@@ -15,6 +15,7 @@ every byte ``length`` times, so texts are first cut into blocks.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
@@ -24,16 +25,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanmove.llm.memory import given_back_when_idle
 from urbanmove.workspace import materialize, written_once
 
 LEAD = 50
 # Odd, so that its powers have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 18
+STRINGS_AT_ONCE = 1 << 16
 # Bytes that multikey quicksort compares at once.
 CHARACTER = 8
 
 
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[0] = 1
@@ -42,73 +46,74 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def lead_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``LEAD`` bytes from each place on."""
+    # Powers are kept for the usual number of bytes and computed for very long texts.
+    n = max(len(data), 2 * BYTES_AT_ONCE)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    hashes = (sums[LEAD:] - sums[:-LEAD]) * _powers(pow(BASE, -1, 1 << 64), len(data) - LEAD + 1)
+    np.cumsum((data + np.uint64(1)) * _powers(BASE, n)[:len(data)], out=sums[1:])
+    hashes = (sums[LEAD:] - sums[:-LEAD]) * _powers(pow(BASE, -1, 1 << 64), n)[:len(data) - LEAD + 1]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ hashes >> np.uint64(32)
 
 
-def smallest_from(values: np.ndarray, width: int) -> np.ndarray:
-    """Place of the first smallest of the ``width`` values from each place on."""
-    least, place, reach = values, np.arange(len(values)), 1
+def smallest_from(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest of the ``width`` hashes from each place on.
+
+    Only their upper halves are compared; of equal ones the first counts.
+    """
+    half = np.uint64(32)
+    least, reach = hashes >> half << half | np.arange(len(hashes), dtype=np.uint64), 1
     while reach < width:
         step = min(reach, width - reach)
-        later = least[step:] < least[:-step]
-        least = np.where(later, least[step:], least[:-step])
-        place = np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
         reach += step
-    return place
+    return (least & np.uint64((1 << 32) - 1)).astype(np.int64)
 
 
-def cut_blocks(texts: list[bytes], length: int) -> list[list[tuple]]:
-    """For each text its blocks: place, number of strings, place and hash of the
-    lead, and hash of the whole block."""
-    if sum(map(len, texts)) < length:
-        return [[] for _ in texts]
-    joined = b"".join(texts)
-    hashes = lead_hashes(np.frombuffer(joined, np.uint8))
-    lead = smallest_from(hashes, length - LEAD + 1)
-    first = np.flatnonzero(np.diff(lead, prepend=-1))
-    bounds, out, start = np.append(first, len(lead)).tolist(), [], 0
-    leads, names = lead[first].tolist(), hashes[lead[first]].view(np.int64).tolist()
-    at = 0
-    for text in texts:
-        end, blocks = start + len(text) - length + 1, []
-        # A block that began in the text before is cut at this text's start.
-        at = max(0, at - 1)
-        while at < len(leads) and bounds[at] < end:
-            a, b = max(bounds[at], start), min(bounds[at + 1], end)
-            if a < b:
-                whole = xxhash.xxh3_64_intdigest(joined[a:b + length - 1])
-                blocks.append((a - start, b - a, leads[at] - start, names[at],
-                               whole - (whole >> 63 << 64)))
-            at += 1
-        out.append(blocks)
-        start += len(text)
-    return out
+BLOCKS = "array<struct<at int, strings int, lead_at int, lead long, whole long>>"
+BLOCK = {"at": pa.int32(), "strings": pa.int32(), "lead_at": pa.int32(), "lead": pa.int64(), "whole": pa.int64()}
 
 
-BLOCKS = "array<struct<at int, strings int, lead_at int, lead long, whole long>>"
-BLOCK = pa.struct([("at", pa.int32()), ("strings", pa.int32()), ("lead_at", pa.int32()), ("lead", pa.int64()),
-                   ("whole", pa.int64())])
+def cut_blocks(texts: list[bytes], length: int) -> pa.ListArray:
+    """The blocks of each text: place, number of strings, place and hash of the
+    lead, and hash of the whole block."""
+    joined = b"".join(texts)
+    starts = np.cumsum([0, *map(len, texts)])
+    first = last = of = np.zeros(0, np.int64)
+    if len(joined) >= length:
+        hashes = lead_hashes(np.frombuffer(joined, np.uint8))
+        lead = smallest_from(hashes, length - LEAD + 1)
+        new = np.diff(lead, prepend=-1) > 0
+        new[starts[starts < len(new)]] = True
+        first = np.flatnonzero(new)
+        of = np.searchsorted(starts, first, "right") - 1
+        # Strings do not reach into the next text.
+        last = np.minimum(np.append(first[1:], len(lead)), starts[of + 1] - length + 1)
+        inside = last > first
+        first, last, of = first[inside], last[inside], of[inside]
+        lead = lead[first]
+    if not len(first):
+        return pa.array([[] for _ in texts], pa.list_(pa.struct(list(BLOCK.items()))))
+    whole = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(
+        first.tolist(), (last + length - 1).tolist())), np.uint64, len(first))
+    values = (first - starts[of], last - first, lead - starts[of], hashes[lead].view(np.int64), whole.view(np.int64))
+    blocks = pa.StructArray.from_arrays(
+        [pa.array(v, kind) for v, kind in zip(values, BLOCK.values())], fields=[pa.field(*f) for f in BLOCK.items()])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32()), blocks)
 
 
 def _blocks(text: Column, length: int) -> Column:
-    names = [field.name for field in BLOCK]
-
     @F.arrow_udf(BLOCKS)
     def blocks(texts: pa.Array) -> pa.Array:
         found, held, size = [], [], 0
-        for text in texts:
-            held.append(text.as_py() or b"")
-            size += len(held[-1])
-            if size >= BYTES_AT_ONCE:
-                found += cut_blocks(held, length)
-                held, size = [], 0
-        found += cut_blocks(held, length)
-        return pa.array([[dict(zip(names, b)) for b in own] for own in found], pa.list_(BLOCK))
+        with given_back_when_idle():
+            for text in texts:
+                held.append(text.as_py() or b"")
+                size += len(held[-1])
+                if size >= BYTES_AT_ONCE:
+                    found.append(cut_blocks(held, length))
+                    held, size = [], 0
+            return pa.concat_arrays([*found, cut_blocks(held, length)])
 
     return blocks(text)
 
@@ -166,8 +171,8 @@ def search_range(blocks: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         [pa.array(lead[own]), pa.array(whole[own]), pa.array(number[again[begins]], pa.int32()),
          pa.array(number[again[ends]] + 1, pa.int32()), pa.nulls(len(own), pa.binary())], schema=FOUND)
     outer = np.flatnonzero(outer)
-    for at in range(0, len(outer), BYTES_AT_ONCE // 64):
-        part = outer[at:at + BYTES_AT_ONCE // 64]
+    for at in range(0, len(outer), STRINGS_AT_ONCE):
+        part = outer[at:at + STRINGS_AT_ONCE]
         digests = [xxhash.xxh3_128_digest(data[s:s + length]) for s in starts[part].tolist()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(lead[block[part]]), pa.array(whole[block[part]]), pa.array(number[part], pa.int32()),
@@ -178,14 +183,15 @@ def find_repeats(blocks: DataFrame, length: int) -> DataFrame:
     """Strings that occur again in distinct blocks (``lead``, ``whole``, ``lead_at``, ``text``)."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in filter(len, batches):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= BYTES_AT_ONCE:
+        with given_back_when_idle():
+            for batch in filter(len, batches):
+                held.append(batch)
+                size += batch.nbytes
+                if size >= BYTES_AT_ONCE:
+                    yield from search_range(pa.Table.from_batches(held), length)
+                    held, size = [], 0
+            if size:
                 yield from search_range(pa.Table.from_batches(held), length)
-                held, size = [], 0
-        if size:
-            yield from search_range(pa.Table.from_batches(held), length)
 
     leading = F.expr(f"substring(text, lead_at + 1, {LEAD})")
     ranges = (blocks.withColumn("leading", leading).repartitionByRange("leading", "whole")
@@ -202,7 +208,7 @@ def pack(text: Column) -> Column:
     """The text compressed, for its way through a shuffle."""
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor(write_content_size=True).compress
+        compress = zstandard.ZstdCompressor(level=1).compress
         return pa.array([compress(t.as_py() or b"") for t in texts], pa.binary())
 
     return packed(text)
@@ -210,7 +216,8 @@ def pack(text: Column) -> Column:
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """For each ``text_id`` the places ``first`` to ``last`` - 1 at which repeated strings start."""
-    cut = docs.select("text_id", _blocks(F.col("text"), length).alias("blocks")).where(F.size("blocks") > 0)
+    long = docs.where(F.octet_length("text") >= length)
+    cut = long.select("text_id", _blocks(F.col("text"), length).alias("blocks"))
     with written_once(cut, "text-blocks") as cut:
         blocks = cut.select("text_id", F.inline("blocks"))
         leads = blocks.groupBy("lead").count().where("count > 1").select("lead")
@@ -228,16 +235,16 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            rows = []
-            for packed, blocks in zip(batch.column("packed"), batch.column("blocks")):
-                text = unpack(packed.as_py())
-                rows += ({"lead": b["lead"], "whole": b["whole"], "lead_at": b["lead_at"] - b["at"],
-                          "text": text[b["at"]:b["at"] + b["strings"] + length - 1]} for b in blocks.as_py())
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                [("lead", pa.int64()), ("whole", pa.int64()), ("lead_at", pa.int32()), ("text", pa.binary())]))
-
-    texts = (docs.select("text_id", pack(F.col("text")).alias("packed")).join(wanted, "text_id")
+        with given_back_when_idle():
+            for packed, blocks in (row for batch in batches for row in zip(*batch.columns)):
+                text, rows = unpack(packed.as_py()), []
+                for b in blocks.as_py():
+                    rows.append({"lead": b["lead"], "whole": b["whole"], "lead_at": b["lead_at"] - b["at"],
+                                 "text": text[b["at"]:b["at"] + b["strings"] + length - 1]})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                    [("lead", pa.int64()), ("whole", pa.int64()), ("lead_at", pa.int32()), ("text", pa.binary())]))
+
+    texts = (long.select("text_id", pack(F.col("text")).alias("packed")).join(wanted, "text_id")
              .select("packed", "blocks").mapInArrow(texts_of, schema).dropDuplicates(["lead", "whole"]))
     found = find_repeats(materialize(texts, "block-texts"), length)
     copied = distinct.where("copies > 1").select("lead", "whole", F.lit(0).alias("first"), F.col("strings").alias("last"))
@@ -279,15 +286,16 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     @F.arrow_udf("struct<kept binary, n_removed long, n_spans long>")
     def remove(texts: pa.Array, places: pa.Array) -> pa.Array:
         unpack, out = zstandard.ZstdDecompressor().decompress, []
-        for packed, found in zip(texts, places):
-            text, at, kept = unpack(packed.as_py()), 0, []
-            spans = covered([(p["first"], p["last"]) for p in found.as_py() or []], length)
-            for start, end in spans:
-                kept.append(text[at:start])
-                at = end
-            left = b"".join((*kept, text[at:]))
-            out.append({"kept": left, "n_removed": len(text) - len(left), "n_spans": len(spans)})
-        return pa.array(out, kind)
+        with given_back_when_idle():
+            for packed, found in zip(texts, places):
+                text, at, kept = unpack(packed.as_py()), 0, []
+                spans = covered([(p["first"], p["last"]) for p in found.as_py() or []], length)
+                for start, end in spans:
+                    kept.append(text[at:start])
+                    at = end
+                left = b"".join((*kept, text[at:]))
+                out.append({"kept": left, "n_removed": len(text) - len(left), "n_spans": len(spans)})
+            return pa.array(out, kind)
 
     others = [c for c in docs.columns if c not in ("text", "kept", "n_removed", "n_spans")]
     rows = docs.select(F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("row"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from urbanmove.llm.memory import given_back_when_idle
 from urbanmove.llm.vocabulary import WORD_START, Remembered, load_vocabulary
 
 
@@ -59,7 +60,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None, text: str
 
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        count = token_counter(vocabulary.value).count
-        return pa.array([count(t.as_py() or "") for t in texts], pa.int64())
+        with given_back_when_idle():
+            count = token_counter(vocabulary.value).count
+            return pa.array([count(t.as_py() or "") for t in texts], pa.int64())
 
     return docs.withColumn(name, counts(F.col(text)))

@@ -9,6 +9,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from urbanmove.llm.memory import forget_when_idle
+
 # A space before a visible character always opens a new pre-token, so a text
 # can be cut there without changing its tokens.
 WORD_START = re.compile(r" (?=\S)")
@@ -28,11 +30,12 @@ def load_vocabulary(path: str | None = None) -> str:
 
 
 class Remembered(dict):
-    """Values of ``make(key)``, kept for the first ``limit`` keys."""
+    """Values of ``make(key)``, kept for the first ``limit`` keys until the process is idle."""
 
     def __init__(self, make, limit: int = REMEMBERED):
         super().__init__()
         self.make, self.limit = make, limit
+        forget_when_idle(self.clear)
 
     def __missing__(self, key: str):
         value = self.make(key)
