@@ -4,9 +4,10 @@ A string of ``length`` bytes is judged by the suffix that starts with it: in
 sorted order, equal strings are neighbours.  Sorting all suffixes would move
 every byte ``length`` times, so texts are first cut into blocks.
 
-* Each string has a lead, the 50 bytes in it with the smallest hash.  Equal
-  strings have equal leads, so strings whose lead occurs once are unique.  The
-  strings that share an occurrence of a lead lie in one block of text.
+* Each string has a lead, the 50 bytes in it with the smallest hash, where bytes
+  found in many texts come last.  Equal strings have equal leads, so strings whose
+  lead occurs once are unique.  The strings that share an occurrence of a lead lie
+  in one block of text.
 * Blocks that are equal as a whole are counted, and one of them is kept.
 * Sampled splitters deal the kept blocks to ranges by their leads.  Each range
   sorts the suffixes of its blocks by multikey quicksort.  A lead at the end of
@@ -22,10 +23,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanmove.llm.memory import given_back_when_idle
+from urbanmove.llm.spreading import join_spread, most_frequent
 from urbanmove.workspace import materialize, written_once
 
 LEAD = 50
@@ -35,6 +38,9 @@ BYTES_AT_ONCE = 1 << 18
 STRINGS_AT_ONCE = 1 << 16
 # Bytes that multikey quicksort compares at once.
 CHARACTER = 8
+# Leads are sorted into this many slots to find out which are common.
+SLOT_BITS = 22
+SAMPLED_TEXTS = 4096
 
 
 @lru_cache(maxsize=2)
@@ -56,6 +62,38 @@ def lead_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
+def common_slots(texts: DataFrame) -> np.ndarray:
+    """For each slot whether its leads occur again and again in a sample of ``text``.
+
+    Only the choice of leads depends on it, and with it the size of groups with
+    the same lead, not what is found.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                data = np.frombuffer(text.as_py(), np.uint8)
+                if len(data) >= LEAD:
+                    times += np.bincount(slots_of(lead_hashes(data)), minlength=len(times))
+        common = np.packbits(times > 16 + 4 * times.mean())
+        yield pa.RecordBatch.from_arrays([pa.array([common.tobytes()])], ["common"])
+
+    share = min(1.0, SAMPLED_TEXTS / max(1, texts.count()))
+    sample = texts.select("text").sample(share, seed=1).repartition(1)
+    rows = sample.mapInArrow(count, "common binary").collect()
+    bits = np.frombuffer(rows[0]["common"], np.uint8) if rows else np.zeros(1 << SLOT_BITS - 3, np.uint8)
+    return np.unpackbits(bits)
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+
+def common_last(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """``hashes`` changed so that those in ``common`` slots are larger than all others."""
+    return hashes >> np.uint64(1) | common[slots_of(hashes)].astype(np.uint64) << np.uint64(63)
+
+
 def smallest_from(hashes: np.ndarray, width: int) -> np.ndarray:
     """Place of the smallest of the ``width`` hashes from each place on.
 
@@ -74,14 +112,14 @@ BLOCKS = "array<struct<at int, strings int, lead_at int, lead long, whole long>>
 BLOCK = {"at": pa.int32(), "strings": pa.int32(), "lead_at": pa.int32(), "lead": pa.int64(), "whole": pa.int64()}
 
 
-def cut_blocks(texts: list[bytes], length: int) -> pa.ListArray:
+def cut_blocks(texts: list[bytes], length: int, common: np.ndarray) -> pa.ListArray:
     """The blocks of each text: place, number of strings, place and hash of the
     lead, and hash of the whole block."""
     joined = b"".join(texts)
     starts = np.cumsum([0, *map(len, texts)])
     first = last = of = np.zeros(0, np.int64)
     if len(joined) >= length:
-        hashes = lead_hashes(np.frombuffer(joined, np.uint8))
+        hashes = common_last(lead_hashes(np.frombuffer(joined, np.uint8)), common)
         lead = smallest_from(hashes, length - LEAD + 1)
         new = np.diff(lead, prepend=-1) > 0
         new[starts[starts < len(new)]] = True
@@ -102,7 +140,7 @@ def cut_blocks(texts: list[bytes], length: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32()), blocks)
 
 
-def _blocks(text: Column, length: int) -> Column:
+def _blocks(text: Column, length: int, common: Broadcast[np.ndarray]) -> Column:
     @F.arrow_udf(BLOCKS)
     def blocks(texts: pa.Array) -> pa.Array:
         found, held, size = [], [], 0
@@ -111,9 +149,9 @@ def _blocks(text: Column, length: int) -> Column:
                 held.append(text.as_py() or b"")
                 size += len(held[-1])
                 if size >= BYTES_AT_ONCE:
-                    found.append(cut_blocks(held, length))
+                    found.append(cut_blocks(held, length, common.value))
                     held, size = [], 0
-            return pa.concat_arrays([*found, cut_blocks(held, length)])
+            return pa.concat_arrays([*found, cut_blocks(held, length, common.value)])
 
     return blocks(text)
 
@@ -146,11 +184,11 @@ FOUND = pa.schema([("lead", pa.int64()), ("whole", pa.int64()), ("first", pa.int
                    ("string", pa.binary())])
 
 
-def search_range(blocks: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+def search_range(blocks: pa.Table, length: int, begun: bool, goes_on: bool) -> Iterator[pa.RecordBatch]:
     """Strings of sorted blocks that occur again: numbers ``first`` to ``last`` - 1 of a block.
 
-    Strings with the first or last lead, which may occur in other ranges too,
-    are given one by one with a digest as ``string``.
+    Where the first lead may have ``begun`` before these blocks, or the last one
+    ``goes_on`` after them, its strings are given one by one with a digest as ``string``.
     """
     texts = blocks.column("text").to_pylist()
     data, sizes = b"".join(texts), np.array(list(map(len, texts)))
@@ -159,7 +197,7 @@ def search_range(blocks: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     number = np.arange(len(block)) - np.repeat(np.cumsum(strings) - strings, strings)
     starts = np.repeat(np.cumsum(sizes) - sizes, strings) + number
     lead, whole = (blocks.column(c).to_numpy() for c in ("lead", "whole"))
-    outer = ((lead == lead[0]) | (lead == lead[-1]))[block]
+    outer = (begun & (lead == lead[0]) | goes_on & (lead == lead[-1]))[block]
     inner = np.flatnonzero(~outer)
     again = np.sort(inner[equal_strings(data, starts[inner], length)])
     # Successive strings of a block make one row.
@@ -182,16 +220,21 @@ def search_range(blocks: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 def find_repeats(blocks: DataFrame, length: int) -> DataFrame:
     """Strings that occur again in distinct blocks (``lead``, ``whole``, ``lead_at``, ``text``)."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, begun = [], 0, True
         with given_back_when_idle():
             for batch in filter(len, batches):
                 held.append(batch)
                 size += batch.nbytes
                 if size >= BYTES_AT_ONCE:
-                    yield from search_range(pa.Table.from_batches(held), length)
-                    held, size = [], 0
-            if size:
-                yield from search_range(pa.Table.from_batches(held), length)
+                    blocks = pa.Table.from_batches(held)
+                    lead = blocks.column("lead").to_numpy()
+                    # The last lead waits for its other blocks, unless it fills the table.
+                    last = len(lead) - int(np.argmin(np.append(lead[::-1] == lead[-1], False)))
+                    yield from search_range(blocks[:last or len(lead)], length, begun, last == 0)
+                    begun, held = last == 0, blocks[last:].to_batches() if last else []
+                    size = sum(b.nbytes for b in held)
+            if held:
+                yield from search_range(pa.Table.from_batches(held), length, begun, True)
 
     leading = F.expr(f"substring(text, lead_at + 1, {LEAD})")
     ranges = (blocks.withColumn("leading", leading).repartitionByRange("leading", "whole")
@@ -217,11 +260,13 @@ def pack(text: Column) -> Column:
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """For each ``text_id`` the places ``first`` to ``last`` - 1 at which repeated strings start."""
     long = docs.where(F.octet_length("text") >= length)
-    cut = long.select("text_id", _blocks(F.col("text"), length).alias("blocks"))
+    common = docs.sparkSession.sparkContext.broadcast(common_slots(docs))
+    cut = long.select("text_id", _blocks(F.col("text"), length, common).alias("blocks"))
     with written_once(cut, "text-blocks") as cut:
         blocks = cut.select("text_id", F.inline("blocks"))
-        leads = blocks.groupBy("lead").count().where("count > 1").select("lead")
-        blocks = materialize(blocks.join(leads, "lead", "left_semi"), "blocks-with-common-leads")
+        leads = materialize(blocks.groupBy("lead").count().where("count > 1"), "shared-leads")
+        blocks = materialize(join_spread(blocks, leads, ["lead"], most_frequent(leads, "count"), "left_semi"),
+                             "blocks-with-shared-leads")
     distinct = materialize(blocks.groupBy("lead", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.max("strings").alias("strings"),
         F.min(F.struct("text_id", "at", "lead_at")).alias("place")), "distinct-blocks")
@@ -248,7 +293,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
              .select("packed", "blocks").mapInArrow(texts_of, schema).dropDuplicates(["lead", "whole"]))
     found = find_repeats(materialize(texts, "block-texts"), length)
     copied = distinct.where("copies > 1").select("lead", "whole", F.lit(0).alias("first"), F.col("strings").alias("last"))
-    return (blocks.join(found.unionByName(copied), ["lead", "whole"])
+    return (join_spread(blocks, found.unionByName(copied), ["lead", "whole"], most_frequent(distinct, "copies"))
             .select("text_id", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")))
 
 
