@@ -8,7 +8,7 @@ NULL coordinate gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Nautical-mile based constants of the distance formula.
@@ -34,3 +34,23 @@ def great_circle(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Distance in kilometres as decimal(18,4)."""
     return great_circle(lat1, lon1, lat2, lon2, "K").cast("decimal(18,4)")
+
+
+def register_distance(spark: SparkSession) -> None:
+    """Let the session's SQL call ``calculate_distance(lat1, lon1, lat2, lon2, units)``.
+
+    Units 'K' give kilometres; any other text and NULL give statute miles.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION calculate_distance(
+            lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE, units STRING)
+        RETURNS DOUBLE
+        RETURN CASE
+            WHEN lat1 IS NULL OR lon1 IS NULL OR lat2 IS NULL OR lon2 IS NULL THEN NULL
+            WHEN lat1 = lat2 AND lon1 = lon2 THEN 0D
+            ELSE degrees(acos(greatest(-1D, least(1D,
+                     sin(radians(lat1)) * sin(radians(lat2))
+                     + cos(radians(lat1)) * cos(radians(lat2)) * cos(radians(lon1 - lon2))))))
+                 * {MINUTES_PER_DEGREE * STATUTE_MILES_PER_NAUTICAL}D
+                 * CASE WHEN units = 'K' THEN {KM_PER_MILE}D ELSE 1D END
+        END""")

@@ -42,6 +42,19 @@ def event_time(feed: fd.Feed) -> Column:
     return parse_local_time(F.col(feed.event_column), feed.time_layout)
 
 
+def text_in_days(feed: fd.Feed, first: str, before: str) -> Column:
+    """Whether the event time's text can lie in the days from ``first`` up to ``before``.
+
+    Layouts of fixed width that start with the year sort as text, so this can be
+    checked against the row-group statistics of a file before anything is parsed.
+    It is true for all rows of other feeds, and parsing still decides.
+    """
+    if feed.time_layout not in (fd.ISO, fd.YMD_SECONDS):
+        return F.lit(True)
+    text = F.col(feed.event_column)
+    return (text >= first) & (text < before)
+
+
 def date_key(ts: Column) -> Column:
     """Date key of a local time."""
     return ts.cast("date")

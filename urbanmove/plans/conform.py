@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from urbanmove.functions.geo import great_circle_km
 from urbanmove.functions.numbers import (as_double, integer_id, measure, miles_to_km,
                                          whole_count)
-from urbanmove.functions.times import (elapsed_seconds, event_time, parse_local_time)
+from urbanmove.functions.times import (elapsed_seconds, event_time, parse_local_time, text_in_days)
 from urbanmove.operators.dedup import latest_per_key
 from urbanmove.operators.lookup import city_of_location, city_of_source
 from urbanmove.operators.sizing import broadcast_within
@@ -50,6 +50,9 @@ def rows_in_days(staged: DataFrame, feed: fd.Feed, first, last) -> DataFrame:
     df = staged
     if "event_date" in staged.columns:
         df = df.where(F.col("event_date").between(lo, hi))
+    else:
+        after = as_date(last) + dt.timedelta(days=1)
+        df = df.where(text_in_days(feed, as_date(first).isoformat(), after.isoformat()))
     return (df.withColumn("event_ts", event_time(feed))
             .where(F.col("event_ts").cast("date").between(lo, hi)))
 

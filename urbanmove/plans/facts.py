@@ -80,11 +80,9 @@ def load_taxi_days(wh, dc_taxi: DataFrame, ny_taxi: DataFrame, first, last,
 def load_bike_days(wh, dc_bike: DataFrame, ny_bike: DataFrame, dim: DataFrame,
                    first, last, first_covers_earlier: bool = False,
                    only: Collection[dt.date] | None = None) -> None:
-    with written_once(_on(bike_trips(dc_bike, ny_bike, dim, first, last, first_covers_earlier), only),
-                      "bike-trips") as trips:
-        wh.replace_days("fact_bike_trips", trips, first, last, only)
+    trips = bike_trips(dc_bike, ny_bike, dim, first, last, first_covers_earlier)
+    wh.replace_days("fact_bike_trips", _on(trips, only), first, last, only)
 
 
 def load_weather_days(wh, weather: DataFrame, first, last, only: Collection[dt.date] | None = None) -> None:
-    with written_once(_on(weather_readings(weather, first, last), only), "weather-readings") as readings:
-        wh.replace_days("fact_weather", readings, first, last, only)
+    wh.replace_days("fact_weather", _on(weather_readings(weather, first, last), only), first, last, only)

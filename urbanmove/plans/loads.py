@@ -182,8 +182,8 @@ def audit_row_counts(spark: SparkSession, source_dir: str, first=QUARTER_FIRST,
 
 def warehouse_sql(spark: SparkSession, source_dir: str, query: str | None = None,
                   args: dict | None = None) -> DataFrame:
-    """Run a read-only SQL query over the staged feeds and the quarter's
-    warehouse tables registered as views under their own names."""
+    """Run a SQL query over the staged feeds and the quarter's warehouse tables
+    registered as views under their own names; statements that write are refused."""
     feeds = Feeds.from_folder(spark, source_dir)
     wh = new_warehouse(spark)
     load_dimensions(wh)
@@ -191,8 +191,7 @@ def warehouse_sql(spark: SparkSession, source_dir: str, query: str | None = None
     wh.register_views()
     for name, df in feeds.frames.items():
         df.createOrReplaceTempView(name)
-    sql = query or DEFAULT_WAREHOUSE_QUERY
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    return run_query(spark, query or DEFAULT_WAREHOUSE_QUERY, args)
 
 
 # Trips and kilometres per city and month across both modes.
@@ -208,13 +207,33 @@ GROUP BY c.abbreviation, d.month, t.mode
 """
 
 
-def query_warehouse(wh: Warehouse, query: str) -> DataFrame:
-    """Rows of a query over the tables of a stored warehouse, under their names.
+def run_query(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """Rows of a query, which runs as a subquery, so a statement that writes does not parse."""
+    return spark.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)", args=args)
+
 
-    The query runs as a subquery, so a statement that writes does not parse.
-    """
+def query_warehouse(wh: Warehouse, query: str) -> DataFrame:
+    """Rows of a query over the tables of a stored warehouse, under their names."""
     wh.register_views()
-    return wh.spark.sql(f"SELECT * FROM (\n{query}\n)")
+    return run_query(wh.spark, query)
+
+
+# Straight-line length of every taxi trip in both units.
+TRIP_LENGTHS = """
+SELECT city_id, staging_record_id,
+       calculate_distance(pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, 'K') AS km,
+       calculate_distance(pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, 'M') AS miles
+FROM fact_taxi_trip_locations
+"""
+
+
+def sql_distance_function(spark: SparkSession, source_dir: str, query: str = TRIP_LENGTHS) -> DataFrame:
+    """Load the quarter's taxi trips and run a query that calls the distance function."""
+    feeds = Feeds.from_folder(spark, source_dir)
+    wh = new_warehouse(spark)
+    load_dimensions(wh)
+    facts.load_taxi_days(wh, feeds["dc_taxi"], feeds["ny_taxi"], QUARTER_FIRST, QUARTER_LAST)
+    return query_warehouse(wh, query)
 
 
 # Taxi trips and fares per city and weekday.

@@ -56,7 +56,7 @@ def _fit_predict(rows: DataFrame, features: list[str], label: str, train_last, t
     m = scored.agg(F.avg(F.abs(F.col("predicted") - F.col(label))).alias("mae"),
                    F.avg(F.abs(F.col("baseline") - F.col(label))).alias("base")).first()
     train.unpersist()
-    log.info("%s: test error %.4f, error of the training mean %.4f", label, m["mae"] or 0.0, m["base"] or 0.0)
+    log.warning("%s: test error %.4f, error of the training mean %.4f", label, m["mae"] or 0.0, m["base"] or 0.0)
     return pred, float(m["mae"] or 0.0), float(m["base"] or 0.0)
 
 

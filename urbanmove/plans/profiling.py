@@ -7,6 +7,7 @@ map-side partial aggregation; none moves a group or a table through one task.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from urbanmove.operators.dedup import dedup_full_payload, payload_groups
 from urbanmove.operators.sizing import broadcast_if_small
 from urbanmove.plans.jobs import Feeds
 from urbanmove.sources import feeds as fd
+from urbanmove.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -164,7 +168,11 @@ def parse_event_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_unreadable_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unreadable_rows(Feeds.from_folder(spark, source_dir))
+    """Write the rows whose event time cannot be read, log their number per feed and return them."""
+    found = materialize(unreadable_rows(Feeds.from_folder(spark, source_dir)), "unreadable-rows")
+    for row in found.groupBy("feed").count().orderBy("feed").collect():
+        log.warning("%s: %d rows without a readable event time", row["feed"], row["count"])
+    return found
 
 
 def taxi_trip_durations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def station_daily_flows(bike: DataFrame, stations: DataFrame) -> DataFrame:
                  F.lit(0).alias("arr")),
         F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"),
                  F.lit(1).alias("arr")))))
-    return (ends.join(_station_keys(stations), "station_id")
+    days = ends.groupBy("station_id", "date_id").agg(F.sum("dep").alias("dep"), F.sum("arr").alias("arr"))
+    return (days.join(_station_keys(stations), "station_id")
             .groupBy("source_system_id", "source_system_object_id", "date_id")
             .agg(F.sum("dep").cast("bigint").alias("departures"),
                  F.sum("arr").cast("bigint").alias("arrivals")))
@@ -228,11 +229,11 @@ def top_bike_routes(bike: DataFrame, stations: DataFrame, top: int = 10) -> Data
     e = keys.select(F.col("station_id").alias("end_station_id"),
                     F.col("source_system_id").alias("end_source"),
                     F.col("source_system_object_id").alias("end_object_id"))
-    trips = bike.select("city_id", "date_id", "start_station_id", "end_station_id")
-    routes = (trips.join(s, "start_station_id").join(e, "end_station_id")
-              .groupBy("city_id", F.month("date_id").alias("month"), "start_source",
-                       "start_object_id", "end_source", "end_object_id")
-              .agg(F.count(F.lit(1)).alias("trips")))
+    counted = (bike.groupBy("city_id", F.month("date_id").alias("month"), "start_station_id", "end_station_id")
+               .agg(F.count(F.lit(1)).alias("trips")))
+    routes = (counted.join(s, "start_station_id").join(e, "end_station_id")
+              .groupBy("city_id", "month", "start_source", "start_object_id", "end_source", "end_object_id")
+              .agg(F.sum("trips").alias("trips")))
     w = Window.partitionBy("city_id", "month").orderBy(
         F.col("trips").desc(), F.col("start_object_id").asc(), F.col("end_object_id").asc())
     return (routes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

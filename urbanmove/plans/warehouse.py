@@ -22,11 +22,12 @@ import datetime as dt
 import time
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from urbanmove.functions.geo import register_distance
 from urbanmove.operators.stations import DIM_SCHEMA
 from urbanmove.sources.feeds import FEEDS
 
@@ -66,6 +67,9 @@ FACT_TABLES = {
     "fact_taxi_trip_locations": FACT_LOCATIONS_SCHEMA,
 }
 STAGING_TABLES = tuple(FEEDS)
+RESERVED_SCHEMA = "table_name string, last_id bigint"
+# Days marked in one number.
+DAYS_PER_MARK = 62
 COMMITS_SCHEMA = "table_name string, version bigint, committed_at timestamp"
 
 
@@ -84,6 +88,13 @@ def days_between(first, last) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
+def _day_marks(first: dt.date, last: dt.date) -> list[Column]:
+    """Aggregates that mark each ``date_id`` of the range that occurs by a bit."""
+    day = f"datediff(date_id, DATE'{first}')"
+    return [F.expr(f"bit_or(CASE WHEN {day} DIV {DAYS_PER_MARK} = {n} THEN shiftleft(1L, {day} % {DAYS_PER_MARK}) END)")
+            .alias(f"days{n}") for n in range((last - first).days // DAYS_PER_MARK + 1)]
+
+
 class Warehouse:
     """Typed staging, dimension and fact tables under ``root``."""
 
@@ -182,29 +193,50 @@ class Warehouse:
                      only: Collection[dt.date] | None = None) -> None:
         """Make the ``date_id`` days ``first``..``last`` of ``table``, or those of
         them in ``only``, hold exactly ``df``'s rows; other days are untouched.
-        ``df`` must only hold such days, and is read more than once, so callers
-        pass written rows."""
-        def days(rows: DataFrame) -> set[dt.date]:
-            return {r["date_id"] for r in rows.select("date_id").distinct().collect()}
-
+        ``df`` must only hold such days.  It is read once: which days it has is
+        observed while they are written."""
+        every = days_between(first, last)
+        in_range = F.col("date_id").between(F.lit(every[0]), F.lit(every[-1]))
+        stored = {r["date_id"] for r in self.read(table).where(in_range).select("date_id").distinct().collect()}
+        written = Observation()
         rows = df.select(*self.schema_of(table).fieldNames())
-        present = days(rows)
-        in_range = F.col("date_id").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))
-        emptied = days(self.read(table).where(in_range)) - present
+        if len(every) > 1:
+            # A task writes files for a few days instead of every day, and a
+            # large day still spreads over several tasks.
+            rows = rows.hint("rebalance", "date_id")
+        # Observed last: adaptive execution drops what lies below an empty shuffle.
+        rows = rows.observe(written, *_day_marks(every[0], every[-1]))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date_id").parquet(self.path(table)))
+        present = {day for n, day in enumerate(every)
+                   if (written.get[f"days{n // DAYS_PER_MARK}"] or 0) >> n % DAYS_PER_MARK & 1}
+        emptied = stored - present
         if only is not None:
             emptied &= set(only)
-        if len(present) > 1:
-            # Contiguous (day, id) ranges per task: a task writes files for
-            # one or two days instead of every day, and a large day still
-            # spreads over several tasks.
-            rows = rows.repartitionByRange("date_id", "id")
-        if present:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date_id").parquet(self.path(table)))
         empty = self.spark.createDataFrame([], self.schema_of(table)).drop("date_id")
         for day in emptied:
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/date_id={day.isoformat()}")
 
+    def reserve_ids(self, table: str, rows: int) -> int:
+        """Reserve ids for ``rows`` new rows of a staging table; return the last id before them.
+
+        Reservations are kept as a small table of their own, written before the
+        rows, so that a load that fails leaves a gap and no id is given twice.
+        """
+        path = self.path("_reserved_ids")
+        try:
+            reserved = self.spark.read.schema(RESERVED_SCHEMA).parquet(path).where(F.col("table_name") == table)
+            top = reserved.agg(F.max("last_id")).first()[0]
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
+            top = None
+        if top is None:
+            top = self.read(table).agg(F.max("record_id")).first()[0] or 0
+        if rows:
+            self.spark.createDataFrame([(table, top + rows)], RESERVED_SCHEMA).write.mode("append").parquet(path)
+        return top
+
     def append_staged(self, table: str, df: DataFrame) -> None:
         """Append staged rows, partitioned by ``event_date`` where the feed has one."""
         w = df.select(*self.schema_of(table).fieldNames()).write.mode("append")
@@ -214,7 +246,9 @@ class Warehouse:
         w.parquet(self.path(table))
 
     def register_views(self) -> list[str]:
-        """Register every table as a temporary view under its own name."""
+        """Register every table as a temporary view under its own name, and the
+        functions that queries may call."""
+        register_distance(self.spark)
         names = list(SNAPSHOT_TABLES) + list(FACT_TABLES) + list(STAGING_TABLES)
         for name in names:
             self.read(name).createOrReplaceTempView(name)

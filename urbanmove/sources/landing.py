@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanmove.functions.times import event_time, month_range, utc_date
+from urbanmove.functions.times import event_time, month_range, text_in_days, utc_date
 from urbanmove.sources import feeds as fd
 
 # Options shared by landing writes and landed reads.
@@ -24,6 +24,7 @@ CSV_OPTIONS = {
 # Charsets Spark reads without enabling the wider set of Java charsets.
 STANDARD_CHARSETS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE",
                      "UTF-32"}
+ROWS_PER_FILE = 500_000
 # Stands for NULL while reading; a private character, which landed text must not equal.
 NULL_MARK = "\ue000"
 READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="", multiLine="true")
@@ -41,7 +42,7 @@ def month_rows(staged: DataFrame, feed: fd.Feed, year: int, month: int) -> DataF
                             & (F.substring(c, 6, 2) == f"{month:02d}"))
     lo, hi = month_range(year, month)
     ts = event_time(feed)
-    return staged.where((ts >= F.lit(lo).cast("timestamp_ntz"))
+    return staged.where(text_in_days(feed, lo, hi) & (ts >= F.lit(lo).cast("timestamp_ntz"))
                         & (ts < F.lit(hi).cast("timestamp_ntz")))
 
 
@@ -72,18 +73,23 @@ def landing_folder(root: str, feed: fd.Feed, year: int | None = None,
 
 
 def land_csv(rows: DataFrame, feed: fd.Feed, folder: str) -> None:
-    """Write the feed's payload columns, in order, as a headered CSV folder."""
+    """Write the feed's payload columns, in order, as a headered CSV folder.
+
+    A landed file is later read whole by one task, so its rows are limited.
+    """
     def checked(name: str):
         mark = F.raise_error(F.lit(f"{name} equals the character that marks NULL"))
         return F.when(F.col(name) == NULL_MARK, mark).otherwise(F.col(name)).alias(name)
 
-    (rows.select(*map(checked, feed.columns)).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
+    (rows.select(*map(checked, feed.columns)).write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder))
 
 
 def read_landed(spark, feed: fd.Feed, folder: str, encoding: str = "UTF-8",
                 strict: bool = False) -> DataFrame:
     """Read a landed folder by position with the feed's all-text schema."""
     if encoding.upper().replace("_", "-") not in STANDARD_CHARSETS:
+        # Read when the plan runs, so it stays set for the session.
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = spark.read.schema(feed.payload_schema()).options(**READ_OPTIONS)
     reader = reader.option("encoding", encoding)
