@@ -52,6 +52,11 @@ def personal_data(text: str | None) -> tuple:
 
 
 def benchmark_hits(text: str | None, items: list[tuple]) -> tuple:
+    n_words, n_hit, ids = passages(text, items)
+    return n_words, n_hit, len(ids), sha(",".join(ids)), n_hit > 0 and 20 * n_hit >= n_words
+
+
+def passages(text: str | None, items: list[tuple], window: int = 13) -> tuple[int, int, list[str]]:
     def words(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
 
@@ -61,13 +66,13 @@ def benchmark_hits(text: str | None, items: list[tuple]) -> tuple:
         places[w].append(n)
     for item, of in items:
         w = words(of)
-        k = min(13, len(w))
+        k = min(window, len(w))
         for start in range(len(w) - k + 1 if w else 0):
             for at in places[w[start]]:
                 if own[at:at + k] == w[start:start + k]:
                     hit.update(range(at, at + k))
                     ids.add(str(item))
-    return len(own), len(hit), len(ids), sha(",".join(sorted(ids))), bool(hit) and 20 * len(hit) >= len(own)
+    return len(own), len(hit), sorted(ids)
 
 
 def quality(text: str | None) -> tuple:

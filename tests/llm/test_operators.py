@@ -1,11 +1,13 @@
 """Parts of the operators that whole-table results do not show."""
 
+import random
 import textwrap
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from tests.llm import plain
 from urbanmove.llm import (chat, decontamination, licenses, near_duplicates, packing, personal_data, quality,
                            sharding, token_counts)
 from urbanmove.llm.ranks import number_within
@@ -77,6 +79,26 @@ def test_benchmark_in_several_passes(spark):
     assert once[0]["n_words"] == 160 and len(once[0]["items"]) == 40
 
 
+def test_passages_equal_a_plain_search(spark):
+    """Few distinct words, so that windows overlap, repeat and share their last words."""
+    pick = random.Random(4)
+
+    def text(most: int) -> str:
+        return " ".join(pick.choice("abcd") for _ in range(pick.randrange(most)))
+
+    items = [(n, text(9)) for n in range(30)] + [(3, None), (None, "d d d d d d")]
+    rows = [(n, text(60), n, "kept") for n in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long, found string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    named = [("" if item is None else item, of) for item, of in items]
+    for pass_bytes in (1 << 20, 100):
+        found = decontamination.find_passages(docs, benchmark, 5, pass_bytes)
+        assert found.columns[:4] == docs.columns and found.where("found = 'kept' AND row = doc_id").count() == 150
+        assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found.withColumn(
+            "n_hit", decontamination.n_hit_words()).collect()} == {
+            n: plain.passages(of, named, 5) for n, of, *_ in rows}
+
+
 def test_licence_notices_in_order():
     notice = "\n\n".join(licenses.SENTENCES[s] for s in licenses.RULES[0][1])
     found = licenses.find_licences(f"Intro text here. {notice}\n\nReleased under the MIT License.")
@@ -167,6 +189,5 @@ def test_crowded_keys_are_compared_in_blocks(spark, monkeypatch):
     rows = spark.createDataFrame([(p,) for p in prints], "bits long")
     found = near_duplicates.linked_groups(near_duplicates.find_links(rows, 3)).collect()
     roots = {p: p for p in prints} | {r["node"]: r["root"] for r in found}
-    from tests.llm.plain import components
-    expected = components({n: p for n, p in enumerate(prints)})
+    expected = plain.components({n: p for n, p in enumerate(prints)})
     assert {prints.index(p): prints.index(r) for p, r in roots.items()} == expected
