@@ -1,5 +1,6 @@
 """Whole-table results against plain Python on tables with odd rows."""
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -63,6 +64,32 @@ def test_pages_without_an_id_keep_their_payload(spark, tmp_path):
         (None, "response", b""), *[(None, "response", b"y" * 1500)] * 2]
 
 
+def test_large_pages_and_their_revisits(spark, tmp_path, monkeypatch):
+    """Files stay within their size, each record is a gzip member, and revisits get their payload back."""
+    monkeypatch.setattr(archives, "REVISITS_PER_COPY", 2)
+    pick = random.Random(2)
+    large = [pick.randbytes(n).hex() for n in (400_000, 300_000, 9_000_000)]
+    rows = [(n, "u", large[n % 2]) for n in range(12)] + [(20, "u", large[2]), (21, "u", "short"), (22, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = str(tmp_path / "archive")
+    archives.write_archives(pages.coalesce(1), folder, "2024-05-01T00:00:00Z", file_bytes=500_000)
+    files = [f.read_bytes() for f in (tmp_path / "archive").rglob("part-*")]
+    assert sorted(len(f) > 500_000 for f in files) == [False] * (len(files) - 1) + [True] and len(files) > 2
+    for content in files:
+        while content:
+            member = zlib.decompressobj(31)
+            record = member.decompress(content)
+            assert member.eof and (record.startswith(b"WARC/1.1\r\n") and record.count(b"WARC-Type") == 1 or not record)
+            content = member.unused_data
+    records = archives.read_archives(spark, folder)
+    assert records.where("record_type = 'revisit'").count() == 10
+    whole = archives.with_payloads(records).collect()
+    assert {r["page_id"]: bytes(r["payload"]).decode() for r in whole} == {n: html or "" for n, _, html in rows}
+    assert len(whole) == len(rows)
+    alone = archives.with_payloads(records.where("record_type = 'revisit'")).collect()
+    assert [r["payload"] for r in alone] == [None] * 10
+
+
 def test_benchmark_passages(spark, folder, texts):
     assert by_id(queries.benchmark_passages(spark, folder), 5) == {
         doc: plain.benchmark_hits(text, TABLES["benchmark"][0]) for doc, text in texts.items()}

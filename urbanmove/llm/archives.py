@@ -2,7 +2,8 @@
 
 Headers with the payload's digest are shuffled to find, for each repeated
 payload, the record that keeps it.  The others are written as revisit records,
-which name that record and hold no payload.  The archives are gzip files.
+which name that record and hold no payload.  Each record is a gzip member of its
+own, so that readers can start at any of them.
 """
 
 from __future__ import annotations
@@ -19,9 +20,14 @@ LINE = "\r\n"
 # Name of the records of pages without an id.
 NAMELESS = "<urn:page:none>"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 20_000
+# A file ends before the record that would take it over so many packed bytes.
+FILE_BYTES = 64 << 20
+# From this size on, a gzip member no longer ends with a zero byte.
+LONG_RECORD = 1 << 24
 RECORDS_PER_BATCH = 500
 BYTES_PER_BATCH = 16 << 20
+# A payload is copied once for so many of its revisits, which one task then fills in.
+REVISITS_PER_COPY = 1000
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -66,17 +72,41 @@ def _record(written: str) -> Column:
         field("Content-Length", size.cast("string")), F.lit(LINE), http, payload)
 
 
-def write_archives(pages: DataFrame, folder: str, written: str, least_bytes: int = 1000) -> None:
+def write_archives(pages: DataFrame, folder: str, written: str, least_bytes: int = 1000,
+                   file_bytes: int = FILE_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to ``folder``.
 
     ``written`` is the records' date, such as ``2024-05-01T00:00:00Z``.  NULL
     texts are written as empty ones, repeated rows as records of their own, and
     an empty table as no record.  A NULL ``page_id`` is read back as NULL.  Other
-    columns are not read.
+    columns are not read.  No file has more than ``file_bytes``, but for a larger
+    record, which has a file to itself.
     """
-    (resolve_revisits(pages.select("page_id", "url", "html"), least_bytes).select(_record(written))
-     .write.option("lineSep", LINE * 2).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = size = 0
+        for batch in batches:
+            numbers, members = [], []
+            for record in batch.column(0):
+                member = _member(record.as_py())
+                if size and size + len(member) > file_bytes:
+                    number, size = number + 1, 0
+                size += len(member)
+                numbers.append(number)
+                # The writer ends each row with the zero byte left out here.
+                members.append(member[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(members, pa.binary())],
+                                             ["file", "member"])
+
+    (resolve_revisits(pages.select("page_id", "url", "html"), least_bytes)
+     .select(_record(written).cast("binary").alias("record")).mapInArrow(pack, "file long, member binary")
+     .select("file", F.col("member").cast("string"))
+     .write.partitionBy("file").option("lineSep", "\0").text(folder))
+
+
+def _member(record: bytes) -> bytes:
+    """The record as a gzip member; an empty one follows where the last byte could be other than zero."""
+    packed = gzip.compress(record + LINE.encode() * 2, 6, mtime=0)
+    return packed + gzip.compress(b"", mtime=0) if len(record) >= LONG_RECORD - 4 else packed
 
 
 def _headers(lines: BinaryIO) -> dict[str, str]:
@@ -112,8 +142,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives that ``write_archives`` left in ``folder``.
 
     ``payload`` is empty for revisit records; their length and digest are those
-    of the payload they refer to.  An archive is unpacked as it is read, so a task
-    holds its compressed bytes and one batch of records.
+    of the payload they refer to; ``with_payloads`` looks it up.  An archive is
+    unpacked as it is read, so a task holds its packed bytes and one batch of records.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,3 +161,22 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return (spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
         records, "page_id long, url string, record_type string, payload_digest string, "
                  "payload_bytes long, refers_to long, payload binary"))
+
+
+def with_payloads(records: DataFrame) -> DataFrame:
+    """``records`` of ``read_archives`` with each revisit's payload taken from its response.
+
+    Revisits join the responses by payload digest.  One whose response is not
+    among the records has a NULL payload.  All rows stay, repeated ones too.  The
+    records are read several times.
+    """
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    copies = revisits.groupBy("payload_digest").agg(
+        F.floor(1 + F.count(F.lit(1)) / REVISITS_PER_COPY).alias("copies"))
+    kept = (responses.select("payload_digest", "payload").join(copies, "payload_digest")
+            .dropDuplicates(["payload_digest"])
+            .select("payload_digest", "payload", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    found = (revisits.drop("payload").join(copies, "payload_digest")
+             .withColumn("copy", 1 + F.pmod(F.xxhash64("page_id", "url"), "copies"))
+             .join(kept, ["payload_digest", "copy"], "left").drop("copy", "copies"))
+    return responses.unionByName(found)
