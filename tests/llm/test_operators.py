@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from urbanmove.llm import (chat, decontamination, licenses, near_duplicates, packing, personal_data, quality,
@@ -26,6 +27,17 @@ def test_shard_weights_and_movement(spark):
     assert not any(a == 7 and b != 7 for a, b in counts)
 
 
+def test_other_columns_pass_through(spark):
+    """Columns named like working columns keep their values."""
+    names = ["region", "rack", "_start", "_bucket", "_inside", "_size", "judged"]
+    rows = spark.range(50).select("id", F.col("id").alias("doc_id"), F.lit("some words").alias("text"),
+                                  *(F.col("id").alias(n) for n in names))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for done in (sharding.assign_shards(rows, "id", sharding.balanced_tree(4)),
+                 number_within(rows, "text", ["id"], "n"), quality.judge_quality(rows, labels)):
+        assert done.where(" AND ".join(f"{n} = id" for n in names)).count() == 50
+
+
 def test_numbering_with_one_large_group(spark):
     rows = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS g")
     numbered = number_within(rows, "g", ["id"], "n").collect()
@@ -119,6 +131,28 @@ def test_licence_notices_in_comments(first, mark, last, between):
             assert [(f.licence, f.rule) for f in licenses.find_licences(text)] == [(licence, number)]
 
 
+@pytest.mark.parametrize("mark", ["", "# ", "// ", " * ", " " * 400])
+def test_foundation_header(mark):
+    """The header as it stands in files, wrapped and with the address set apart."""
+    s = licenses.SENTENCES
+    header = [textwrap.fill("  ".join(s[n] for n in ("asf-contributed", "asf-notice", "asf-grant", "apache-copy")), 72),
+              "", "    " + s["apache-address"], "",
+              textwrap.fill("  ".join((s["apache-disclaimer"], s["apache-see"])), 72)]
+    text = "\n".join((mark + line).rstrip() for line in "\n".join(header).split("\n"))
+    found = licenses.find_licences(f"{text}\n\nimport os\n")
+    assert [f.licence for f in found] == ["Apache-2.0"] and len(licenses.RULES[found[0].rule][1]) == 7
+
+
+@pytest.mark.parametrize("line, licence", [
+    ("# SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0-only"),
+    ("<!-- SPDX-License-Identifier: (MIT OR Apache-2.0) -->", "(MIT OR Apache-2.0)"),
+    ("// SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note", "GPL-2.0 WITH Linux-syscall-note")])
+def test_stated_licences(line, licence):
+    found = licenses.find_licences(f"#!/bin/sh\n{line}\n\nReleased under the MIT License.\n")
+    assert [(f.licence, f.rule) for f in found] == [(licence, licenses.STATED_RULE), ("MIT", 5)]
+    assert licenses.find_licences("SPDX-License-Identifier: \n") == []
+
+
 def test_every_licence_rule_finds_its_notice():
     for number, (licence, names) in enumerate(licenses.RULES):
         text = "Some text.\n" + "\n".join(licenses.SENTENCES[s] for s in names) + "\nMore text."

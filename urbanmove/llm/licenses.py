@@ -3,6 +3,7 @@
 Each sentence of a text is normalised and looked up among the sentences of
 licence notices.  Rules name ordered sequences of such sentences; the first rule
 that matches at a place decides, so longer notices come before their parts.
+``SPDX-License-Identifier`` lines name their licence themselves.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ SENTENCES = {
     "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "apache-disclaimer": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "apache-see": "See the License for the specific language governing permissions and limitations under the License.",
+    "asf-contributed": "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+    "asf-notice": "See the NOTICE file distributed with this work for additional information regarding copyright ownership.",
+    "asf-grant": "The ASF licenses this file to you under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "mit-line": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
@@ -111,12 +115,20 @@ RULES = (
     ("Unlicense", ("unlicense-grant",)),
     ("Unlicense", ("unlicense-line",)),
     (RESERVED, ("all-rights",)),
+    ("Apache-2.0", ("asf-contributed", "asf-notice", "asf-grant", "apache-copy", "apache-address",
+                    "apache-disclaimer", "apache-see")),
+    ("Apache-2.0", ("asf-contributed", "asf-notice", "asf-grant")),
+    ("Apache-2.0", ("asf-grant",)),
 )
+# The rule number of lines that name their licence, alone or in an expression.
+STATED_RULE = len(RULES)
+STATED = re.compile(r"\W*SPDX-License-Identifier:[ \t]*(\(*ID\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*ID\)*)*)".replace(
+    "ID", r"[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?"))
 
 # A sentence ends at a stop and white space before a capital, or at an empty line
 # or list mark; a single line break inside a notice is only wrapping.  The stop of
-# "v. 2.0" ends none.
-SENTENCE_END = re.compile(r"(?<=[.:;!?])(?<!\bv\.)\s+(?=[\"'(]?[A-Z0-9*-])|\n\s*\n")
+# "v. 2.0" ends none, nor does the colon before a stated licence.
+SENTENCE_END = re.compile(r"(?<=[.:;!?])(?<!\bv\.)(?<!License-Identifier:)\s+(?=[\"'(]?[A-Z0-9*-])|\n\s*\n")
 NOT_WORD = re.compile(r"[^a-z0-9.]+")
 LIST_MARK = re.compile(r"^(?:[0-9]+\. |\* |- )")
 # What marks a line of source code as a comment.
@@ -136,7 +148,6 @@ def normalised(sentence: str) -> str:
 
 
 KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-LONGEST = max(map(len, SENTENCES.values())) * 2
 BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, KNOWN) for n in range(1, len(words) + 1)}
 
 
@@ -145,7 +156,7 @@ def unwrapped(lines: list[str]) -> Iterator[str]:
     at = 0
     while at < len(lines):
         said, end, last = "", at, at + 1
-        while end < len(lines) and len(lines[end]) <= LONGEST:
+        while end < len(lines):
             said = f"{said} {normalised(lines[end])}".strip()
             end += 1
             if said not in BEGINNINGS:
@@ -159,7 +170,7 @@ def unwrapped(lines: list[str]) -> Iterator[str]:
 def sentences_of(text: str) -> Iterator[str]:
     """Sentences, and the lines of those that no stop ends, in order, without comment marks."""
     for part in SENTENCE_END.split(COMMENT_MARK.sub("", text)):
-        if part and (len(part) > LONGEST or normalised(part) not in KNOWN) and "\n" in part:
+        if "\n" in part and normalised(part) not in KNOWN:
             yield from unwrapped(part.split("\n"))
         elif part:
             yield part
@@ -167,10 +178,18 @@ def sentences_of(text: str) -> Iterator[str]:
 
 def find_licences(text: str | None) -> list[Found]:
     """Matches in order, with the number of their first sentence."""
-    known = [(n, KNOWN[s]) for n, s in enumerate(
-        normalised(s) if len(s) <= LONGEST else "" for s in sentences_of(text or "")) if s in KNOWN]
+    known = []
+    for n, sentence in enumerate(sentences_of(text or "")):
+        if name := KNOWN.get(normalised(sentence)):
+            known.append((n, name))
+        elif stated := STATED.match(sentence):
+            known.append((n, stated))
     found, at, names = [], 0, [name for _, name in known]
     while at < len(known):
+        if isinstance(names[at], re.Match):
+            found.append(Found(" ".join(names[at][1].split()), STATED_RULE, known[at][0]))
+            at += 1
+            continue
         for rule, (licence, wanted) in enumerate(RULES):
             if tuple(names[at:at + len(wanted)]) == wanted:
                 found.append(Found(licence, rule, known[at][0]))

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanmove.llm.columns import unused
+
 SPACE = r"[\x20\x09-\x0D]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
 
@@ -141,7 +143,7 @@ def prune_rule(rule: Rule, x: np.ndarray, bad: np.ndarray) -> Rule:
 
 
 def learn_rules(x: np.ndarray, bad: np.ndarray, least_precision: float = 0.95,
-                least_rows: int = 5, most_rules: int = 16) -> list[Rule]:
+                least_rows: int = 5) -> list[Rule]:
     """Sequential covering: learn a rule, take away the rows it covers, go on.
 
     Every third row is kept for pruning.  A rule that covers too few held-out
@@ -156,7 +158,7 @@ def learn_rules(x: np.ndarray, bad: np.ndarray, least_precision: float = 0.95,
         return rule if len(checked) >= least_rows and checked.mean() >= least_precision else ()
 
     rules: list[Rule] = []
-    while len(rules) < most_rules and bad.any():
+    while bad.any():
         thirds = (np.arange(len(x)) % 3 == third for third in range(3))
         rule = next(filter(None, map(sound_rule, thirds)), None)
         if rule is None:
@@ -191,7 +193,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = 2
             .select("doc_id", "quality", text_statistics(F.col("text")).alias("counts"))
             .select("doc_id", "quality", *shares(F.col("counts")).values()).collect())
     # An order that has nothing to do with the ids, for the split into two parts.
-    rows.sort(key=lambda r: r[0] * 2654435761 % 2**32)
+    rows.sort(key=lambda r: (r[0] * 2654435761 % 2**32, r))
     if not rows:
         return []
     return learn_rules(np.array([r[2:] for r in rows]), np.array([r[1] == 0 for r in rows]), **learning)
@@ -211,5 +213,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return F.struct(*(counts[c].alias(c) for c in COUNTS), failed.alias("base_failed"),
                         (~failed & ~rejected_by(rules, counts)).alias("kept"))
 
-    return (docs.withColumn("_judged", _let(text_statistics(F.col("text")), verdict))
-            .withColumns({c: F.col(f"_judged.{c}") for c in (*COUNTS, "base_failed", "kept")}).drop("_judged"))
+    judged = unused(docs, "judged")
+    return (docs.withColumn(judged, _let(text_statistics(F.col("text")), verdict))
+            .withColumns({c: F.col(f"{judged}.{c}") for c in (*COUNTS, "base_failed", "kept")}).drop(judged))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanmove.llm.columns import unused
+
 ROWS_PER_BUCKET = 50_000
 LEAST_BUCKETS = 64
 
@@ -19,14 +21,13 @@ def number_within(rows: DataFrame, group: str, order: list[str], name: str) -> D
     numbers.  ``rows`` is read three times, each time only the columns needed.
     """
     buckets = max(LEAST_BUCKETS, rows.count() // ROWS_PER_BUCKET)
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    sizes = dealt.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = sizes.select(group, "_bucket", F.coalesce(F.sum("_size").over(before),
-                                                       F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(group, "_bucket").orderBy(*order)
-    return (dealt.withColumn("_inside", F.row_number().over(inside) - 1)
-            .join(starts, [group, "_bucket"])
-            .withColumn(name, F.col("_start") + F.col("_inside"))
-            .drop("_bucket", "_inside", "_start"))
+    bucket, size, start, place = (unused(rows, n) for n in ("_bucket", "_size", "_start", "_inside"))
+    dealt = rows.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    sizes = dealt.groupBy(group, bucket).agg(F.count(F.lit(1)).alias(size))
+    before = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, bucket, F.coalesce(F.sum(size).over(before), F.lit(0)).alias(start))
+    inside = Window.partitionBy(group, bucket).orderBy(*order)
+    return (dealt.withColumn(place, F.row_number().over(inside) - 1)
+            .join(starts, [group, bucket])
+            .withColumn(name, F.col(start) + F.col(place))
+            .drop(bucket, place, start))

@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanmove.llm.columns import unused
+
 
 class Shard(NamedTuple):
     region: int
@@ -67,8 +69,9 @@ def assign_shards(rows: DataFrame, key: str, tree: list[Shard], name: str = "sha
     share a shard; an empty table stays empty; other columns pass through, and
     one called ``name`` is replaced.
     """
-    region, rack, shard = _children(tree)
-    return (rows.withColumn("_region", _descend(F.col(key), 0, F.lit(0), region))
-            .withColumn("_rack", _descend(F.col(key), 1, F.col("_region"), rack))
-            .withColumn(name, _descend(F.col(key), 2, F.col("_rack"), shard).cast("int"))
-            .drop("_region", "_rack"))
+    regions, racks, shards = _children(tree)
+    region, rack = unused(rows, "region"), unused(rows, "rack")
+    return (rows.withColumn(region, _descend(F.col(key), 0, F.lit(0), regions))
+            .withColumn(rack, _descend(F.col(key), 1, F.col(region), racks))
+            .withColumn(name, _descend(F.col(key), 2, F.col(rack), shards).cast("int"))
+            .drop(*{region, rack} - {name}))
