@@ -8,13 +8,18 @@ NULL coordinate gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Nautical-mile based constants of the distance formula.
 MINUTES_PER_DEGREE = 60.0
 STATUTE_MILES_PER_NAUTICAL = 1.1515
 KM_PER_MILE = 1.609344
+# Radius of the sphere on which the formula measures.
+RADIUS_KM = math.degrees(MINUTES_PER_DEGREE * STATUTE_MILES_PER_NAUTICAL * KM_PER_MILE)
+CUBE = ("cx", "cy", "cz")
 
 
 def great_circle(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -36,6 +41,29 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return great_circle(lat1, lon1, lat2, lon2, "K").cast("decimal(18,4)")
 
 
+def cube_of(latitude: Column, longitude: Column, edge_km: float) -> list[Column]:
+    """The cube ``CUBE`` of edge ``edge_km`` that holds a point of the formula's sphere.
+
+    A chord is never longer than its arc, so points at most ``edge_km`` apart lie
+    in the same cube or in neighbouring ones.
+    """
+    lat, lon = F.radians(latitude.cast("double")), F.radians(longitude.cast("double"))
+    position = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return [F.floor(F.lit(RADIUS_KM) * x / edge_km).alias(name) for name, x in zip(CUBE, position)]
+
+
+def in_neighbouring_cubes(points: DataFrame) -> DataFrame:
+    """Each row 27 times: once for its own cube and once for each cube around it."""
+    for name in CUBE:
+        points = points.withColumn(name, F.explode(F.array(*[F.col(name) + d for d in (-1, 0, 1)])))
+    return points
+
+
+def grid_corner(coordinate: Column) -> Column:
+    """The lower edge of the 0.01 degrees in which a coordinate lies."""
+    return (F.floor(coordinate * 100) / 100).cast("decimal(6,2)")
+
+
 def register_distance(spark: SparkSession) -> None:
     """Let the session's SQL call ``calculate_distance(lat1, lon1, lat2, lon2, units)``.
 

@@ -9,13 +9,12 @@ backfilling every day of the quarter) without writing them.
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from urbanmove.functions.geo import great_circle
+from urbanmove.functions.geo import CUBE, cube_of, great_circle, grid_corner, in_neighbouring_cubes
 from urbanmove.functions.numbers import COORDINATE, measure
 from urbanmove.functions.times import event_time
 from urbanmove.operators.sizing import broadcast_if_small
@@ -183,14 +182,11 @@ def station_rebalancing_needs(hourly: DataFrame, first, last) -> DataFrame:
 
 def taxi_zone_heatmap(taxi: DataFrame) -> DataFrame:
     """Pickups per grid cell of 0.01 degrees, named by its south-west corner, and hour."""
-    def cell(coordinate: str) -> Column:
-        return (F.floor(F.col(coordinate) * 100) / 100).cast("decimal(6,2)")
-
     stored = taxi.select("hour_id", *[F.col(c).try_cast(COORDINATE).alias(c)
                                       for c in ("pickup_latitude", "pickup_longitude")])
     return (stored.dropna(subset=["pickup_latitude", "pickup_longitude"])
-            .groupBy(cell("pickup_latitude").alias("cell_latitude"),
-                     cell("pickup_longitude").alias("cell_longitude"), "hour_id")
+            .groupBy(grid_corner(F.col("pickup_latitude")).alias("cell_latitude"),
+                     grid_corner(F.col("pickup_longitude")).alias("cell_longitude"), "hour_id")
             .agg(F.count(F.lit(1)).alias("pickups")))
 
 
@@ -241,8 +237,9 @@ def top_bike_routes(bike: DataFrame, stations: DataFrame, top: int = 10) -> Data
                     "end_object_id", "trips"))
 
 
-# Radius implied by the distance formula: degrees * 60 * 1.1515 * 1.609344 km.
-FORMULA_RADIUS_KM = 180.0 / math.pi * 60.0 * 1.1515 * 1.609344
+def open_places(stations: DataFrame) -> DataFrame:
+    """The open versions whose place is known."""
+    return stations.where("record_end_date IS NULL").dropna(subset=["latitude", "longitude"])
 
 
 def nearby_station_pairs(stations: DataFrame, max_km: float = 0.5) -> DataFrame:
@@ -255,29 +252,13 @@ def nearby_station_pairs(stations: DataFrame, max_km: float = 0.5) -> DataFrame:
     sides meet on an equi-join of (system, cube), then the exact distance
     filters.
     """
-    open_ = stations.where(F.col("record_end_date").isNull()
-                           & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    lat, lon = F.radians(F.col("latitude").cast("double")), F.radians(F.col("longitude").cast("double"))
-    r = F.lit(FORMULA_RADIUS_KM)
-    pts = open_.select(
-        "source_system_id", F.col("source_system_object_id").alias("oid"), "latitude",
-        "longitude",
-        F.floor(r * F.cos(lat) * F.cos(lon) / max_km).alias("cx"),
-        F.floor(r * F.cos(lat) * F.sin(lon) / max_km).alias("cy"),
-        F.floor(r * F.sin(lat) / max_km).alias("cz"))
-    shifts = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    a = (pts.select("*", F.explode(shifts).alias("dx"))
-         .select("*", F.explode(shifts).alias("dy"))
-         .select("*", F.explode(shifts).alias("dz"))
-         .select("source_system_id", F.col("oid").alias("object_id_a"),
-                 F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"),
-                 (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"),
-                 (F.col("cz") + F.col("dz")).alias("cz")))
-    b = pts.select("source_system_id", F.col("oid").alias("object_id_b"),
-                   F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
-                   "cx", "cy", "cz")
+    open_ = open_places(stations).select(
+        "source_system_id", F.col("source_system_object_id").alias("oid"), "latitude", "longitude",
+        *cube_of(F.col("latitude"), F.col("longitude"), max_km))
+    a, b = (points.withColumnsRenamed({"oid": f"object_id_{side}", "latitude": f"lat_{side}", "longitude": f"lon_{side}"})
+            for side, points in (("a", in_neighbouring_cubes(open_)), ("b", open_)))
     km = great_circle(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    return (a.join(b, ["source_system_id", "cx", "cy", "cz"])
+    return (a.join(b, ["source_system_id", *CUBE])
             .where(F.col("object_id_a") < F.col("object_id_b"))
             .select("source_system_id", "object_id_a", "object_id_b", km.alias("km"))
             .where(F.col("km") <= F.lit(max_km)))

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanmove.functions.geo import grid_corner
 from urbanmove.plans import facts
 from urbanmove.plans.jobs import QUARTER_FIRST, QUARTER_LAST, Feeds, new_warehouse
 from urbanmove.plans.warehouse import Warehouse
@@ -59,11 +60,8 @@ def fares_by_pickup_area(trips: DataFrame) -> DataFrame:
     Cells are named by their south-west corner; trips without a pickup place form
     a cell with NULL corners, so that the counts add up to all trips.
     """
-    def cell(coordinate: str):
-        return (F.floor(F.col(coordinate) * 100) / 100).cast("decimal(6,2)")
-
-    return trips.groupBy("city_id", cell("pickup_latitude").alias("cell_latitude"),
-                         cell("pickup_longitude").alias("cell_longitude")).agg(
+    return trips.groupBy("city_id", grid_corner(F.col("pickup_latitude")).alias("cell_latitude"),
+                         grid_corner(F.col("pickup_longitude")).alias("cell_longitude")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("trip_cost_fare").alias("fare"),
         F.sum("trip_cost_tip").alias("tip"), F.sum("trip_distance").alias("km"))
 
