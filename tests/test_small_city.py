@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.small_city import write_city
-from urbanmove.plans import estimates, loads, profiling, reports
+from urbanmove.plans import estimates, ingest, loads, profiling, reports
 
 FIRST = {"day": "2017-01-01"}
 COUNTS = {"dc_taxi": 2, "ny_taxi": 3, "dc_bike": 4, "ny_bike": 3, "dc_bike_stations": 4, "weather_hist": 3}
@@ -42,6 +42,28 @@ CASES = [
     (loads.load_month_with_restart, {}, "table_name, day(date_id), rows",
      [("fact_taxi_trips", 1, 3), ("fact_taxi_trip_locations", 1, 3), ("fact_bike_trips", 1, 2),
       ("fact_weather", 1, 2)]),
+    (loads.backfill_facts_range, {}, "table_name, month(date_id), rows",
+     [("fact_taxi_trips", 1, 3), ("fact_taxi_trip_locations", 1, 3), ("fact_bike_trips", 1, 2),
+      ("fact_bike_trips", 2, 1), ("fact_weather", 1, 2)]),
+    (loads.load_dim_bike_station_day, FIRST, "source_system_object_id, name, record_end_date IS NULL",
+     [(1, "A", True), (2, "B", True), (10, "NY 10", True), (11, "NY 11", True)]),
+    (loads.stack_station_roles, FIRST, "role, object_id, name, record_id",
+     [("dc", "1", "A", 1), ("dc", "2", "B", 2), ("start", "10", "NY 10", 2), ("start", None, None, 3),
+      ("end", "11", "NY 11", 2), ("end", "10", "NY 10", 3)]),
+    (ingest.stage_dc_taxi, {}, "record_id, source_system, origindatetime_tr, fareamount, gratuityamount",
+     [(1, "dc taxi", "01-01-2017 10:30", "5.5", None)]),
+    (ingest.stage_dc_bike, {}, "source_system, start_date, start_station, end_station",
+     [("dc bike", "2017-01-01 08:50", "A", "B"), ("dc bike", "2017-01-01 09:00", "A", "Nowhere")]),
+    (ingest.stage_ny_bike, {}, "source_system, starttime, start_station_id, end_station_id",
+     [("ny bike", "2017-01-01T10:05:00", "10", "11")] * 2 + [("ny bike", "2017-01-01T11:05:00", None, "10")]),
+    (ingest.stage_weather, {}, "source_system, location, date_time, tempc",
+     [("wwo", "washington-dc", "2017-01-01 10:00:00", "3"), ("wwo", "new-york", "2017-01-01 10:00:00", "1"),
+      ("wwo", "new-york", "2017-01-01 10:00:00", "2")]),
+    # Stations staged today are unknown on the trips' day, so only New York's, taken from its trips, are found.
+    (ingest.run_end_to_end, FIRST, "label, rows",
+     [("dc_taxi", 1), ("ny_taxi", 3), ("dc_bike", 2), ("ny_bike", 3), ("dc_bike_stations", 2), ("weather_hist", 3),
+      ("dim_bike_station", 2), ("fact_taxi_trips", 3), ("fact_taxi_trip_locations", 3), ("fact_bike_trips", 1),
+      ("fact_weather", 2)]),
     (loads.warehouse_sql, {}, "city, month, mode, trips, km",
      [("ny", 1, "taxi", 2, 3.2186), ("dc", 1, "taxi", 1, 0), ("ny", 1, "bike", 1, 1.1119),
       ("dc", 1, "bike", 1, 0.8653), ("dc", 2, "bike", 1, 0.8653)]),
