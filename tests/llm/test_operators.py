@@ -74,8 +74,8 @@ def test_whole_tokens_are_proved():
 def test_masking_and_context():
     # All names, numbers and keys below are made up for this test.
     text = "Mail ann@mail.example.org, IBAN GB82 WEST 1234 5698 7654 32 OK, ssn 078-05-1120, id 078-05-1120."
-    assert personal_data.masked(text) == "Mail <EMAIL>, IBAN <IBAN> OK, ssn <NATIONAL_ID>, id 078-05-1120." \
-        or personal_data.masked(text).count("<NATIONAL_ID>") == 2  # the second lies near the context word too
+    # The second number lies near the context word too.
+    assert personal_data.masked(text) == "Mail <EMAIL>, IBAN <IBAN> OK, ssn <NATIONAL_ID>, id <NATIONAL_ID>."
     assert personal_data.masked("nothing here, version 1.2.3") == "nothing here, version 1.2.3"
     assert personal_data.masked("token = \"0641917ea4e9feb9\" set") == "token = \"<SECRET>\" set"
     assert personal_data.masked(f"token={'0641917ea4e9feb9' * 20} set") == "token=<SECRET> set"
