@@ -125,7 +125,7 @@ def test_hourly_demand_beats_baseline(spark, data_dir):
     hourly = reports.hourly_trips_with_weather(q.taxi, q.bike, q.weather, q.first, q.last)
     res = models.hourly_demand(hourly, q.weather)
     assert res.predictions.where("predicted < 0").count() == 0
-    assert res.test_mae <= res.baseline_mae
+    assert res.test_mae <= 0.8 * res.baseline_mae
 
 
 def test_tip_model_beats_baseline(spark, data_dir):
