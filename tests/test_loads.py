@@ -34,6 +34,14 @@ def test_pruning_loses_no_row(spark, data_dir, feed):
             r[0] for r in plain.select("record_id").collect())
 
 
+@pytest.mark.parametrize("feed", [fd.NY_TAXI, fd.DC_TAXI], ids=lambda f: f.name)
+def test_a_range_may_end_with_the_calendar(spark, feed):
+    last = {fd.NY_TAXI: "9999-12-31 23:59:59", fd.DC_TAXI: "12-31-9999 23:59"}[feed]
+    rows = spark.createDataFrame([(1, last), (2, "no time"), (3, None)], f"record_id long, {feed.event_column} string")
+    for first in (dt.date.min, dt.date.max):
+        assert [r["record_id"] for r in conform.rows_in_days(rows, feed, first, dt.date.max).collect()] == [1]
+
+
 def test_distance_in_sql_equals_the_column_function(spark):
     points = [(0.0, 0.0, 0.0, 180.0), (38.9, -77.0, 40.7, -74.0), (1.0, 2.0, 1.0, 2.0), (None, 0.0, 0.0, 0.0),
               (89.999999, 10.0, 89.999999, 10.000001)]

@@ -51,8 +51,8 @@ def rows_in_days(staged: DataFrame, feed: fd.Feed, first, last) -> DataFrame:
     if "event_date" in staged.columns:
         df = df.where(F.col("event_date").between(lo, hi))
     else:
-        after = as_date(last) + dt.timedelta(days=1)
-        df = df.where(text_in_days(feed, as_date(first).isoformat(), after.isoformat()))
+        # "~" sorts after all times of the last day, which may be the last that dates can hold.
+        df = df.where(text_in_days(feed, as_date(first).isoformat(), as_date(last).isoformat() + "~"))
     return (df.withColumn("event_ts", event_time(feed))
             .where(F.col("event_ts").cast("date").between(lo, hi)))
 
