@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
+from tests.small_city import write_city
 from urbanmove.operators.dedup import latest_per_key
 from urbanmove.plans import conform as cf
 from urbanmove.plans import profiling
@@ -75,6 +76,22 @@ def test_taxi_facts_stream_matches_batch_conform(spark, split_dir, data_dir, tmp
     assert ok, why
 
 
+def test_a_later_copy_of_a_taxi_trip_replaces_its_fact_on_any_day(spark, tmp_path):
+    write_city(spark, str(tmp_path / "in"))
+    table = str(tmp_path / "t")
+    trips = spark.read.parquet(str(tmp_path / "in" / "ny_taxi.parquet"))
+    folder = str(tmp_path / "more" / "ny_taxi.parquet")
+    for batch in range(2):
+        again = trips.where("record_id IN (1, 3)").withColumns({
+            "record_id": F.col("record_id") + 10 * batch,
+            "pickup_datetime": F.when(F.col("record_id") == 3, "9999-12-31 23:30:00").otherwise(F.col("pickup_datetime"))})
+        again.coalesce(1).write.mode("append").parquet(folder)
+        run_to_end(sj.taxi_fact_upsert(_stream(spark, str(tmp_path / "more"), fd.NY_TAXI), fd.NY_TAXI, table,
+                                       str(tmp_path / "c")))
+    facts = sj.current_taxi_facts(spark, table).select(F.col("date_id").cast("string"), "staging_record_id")
+    assert sorted(_rows(facts)) == [("2017-01-01", 11), ("9999-12-31", 13)]
+
+
 def test_departures_survive_a_restart(spark, tmp_path, data_dir):
     dest = str(tmp_path / "in")
     paths = _split(f"{data_dir}/sf0.01", "ny_bike", dest)
