@@ -108,6 +108,8 @@ def test_trips_without_a_tip_are_predicted_too(spark):
     ny = staged(spark, fd.NY_TAXI, *(t | {"passenger_count": str(n)} for n, t in enumerate(rides)))
     result = models.taxi_tips(models.card_paid_ny_trips(ny, jobs.QUARTER_FIRST, jobs.QUARTER_LAST))
     assert result.predictions.count() == 44
+    # Predictions read the trips that were conformed and written once, not the staged rows again.
+    assert result.predictions.inputFiles()
 
 
 def test_numbers_equal_only_if_all_digits_are(spark):

@@ -21,6 +21,7 @@ from urbanmove.plans import conform as cf
 from urbanmove.plans.jobs import QUARTER_LAST, Feeds
 from urbanmove.plans.reports import hourly_trips_with_weather, quarter_facts
 from urbanmove.sources.feeds import WEATHER_MEASURES
+from urbanmove.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,9 @@ class ModelResult:
 
 def _fit_predict(rows: DataFrame, features: list[str], label: str, train_last, test_last,
                  group: str | None, seed: int = 7) -> tuple[DataFrame, float, float]:
-    filled = rows.fillna(MISSING, subset=features)
+    # Written once: the rows are read for training, for scoring and for the predictions, and
+    # read back in as few parts as their size needs, which each of the many passes of training visits.
+    filled = materialize(rows.fillna(MISSING, subset=features), "model-rows")
     # Rows without a label can be predicted, but teach and score nothing.
     train = filled.where(F.col(label).isNotNull()
                          & (F.col("date_id") <= F.lit(str(train_last)).cast("date"))).cache()
