@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from urbanmove.operators import stations as st
 from urbanmove.plans import facts, jobs, loads, models, profiling, reports, trips
 from urbanmove.plans.warehouse import Warehouse
 from urbanmove.sources import feeds as fd
@@ -112,6 +113,19 @@ def test_trips_without_a_tip_are_predicted_too(spark):
     assert result.predictions.inputFiles()
 
 
+def test_the_latest_trip_of_a_day_describes_a_station(spark):
+    def ride(start, end, day=1):
+        return {"starttime": f"2017-01-0{day}T10:00:00", "start_station_id": "7", "start_station_name": start,
+                "end_station_id": "7", "end_station_name": end}
+
+    trips = staged(spark, fd.NY_BIKE, ride("old", "old"), ride("new", "other"), ride("old", "old", day=2))
+    found = st.ny_candidates(trips, "2017-01-01", "2017-01-31")
+    assert sorted((str(r["day"]), r["name"]) for r in found.collect()) == [("2017-01-01", "new"), ("2017-01-02", "old")]
+    # Equal descriptions are combined before anything is sorted.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Sort" if "Sort" in plan else "Window") < plan.find("HashAggregate")
+
+
 def test_numbers_equal_only_if_all_digits_are(spark):
     fares = ["12.5", "12.50", "+012.5", "0.1234567890123", "0.1234567890124", "7", "7.", "70", "-0", "0.0"]
     rows = staged(spark, fd.DC_TAXI, *({"fareamount": f} for f in fares))
