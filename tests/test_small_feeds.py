@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from urbanmove.operators import stations as st
 from urbanmove.plans import facts, jobs, loads, models, profiling, reports, trips
@@ -126,6 +127,21 @@ def test_the_latest_trip_of_a_day_describes_a_station(spark):
     assert plan.index("Sort" if "Sort" in plan else "Window") < plan.find("HashAggregate")
 
 
+def test_station_history_reads_each_trip_once(spark, feeds):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        read.add(1)
+        return name
+
+    rides = [{"starttime": f"2017-01-0{d}T10:00:00", "start_station_id": "7", "start_station_name": "S"} for d in range(1, 6)]
+    counted = F.udf(count).asNondeterministic()(F.col("start_station_name"))
+    trips = staged(spark, fd.NY_BIKE, *rides).withColumn("start_station_name", counted)
+    history = jobs.station_history(jobs.Feeds(feeds.frames | {"ny_bike": trips}))
+    assert history.where("name = 'S'").count() == 1
+    assert read.value == len(rides)
+
+
 def test_numbers_equal_only_if_all_digits_are(spark):
     fares = ["12.5", "12.50", "+012.5", "0.1234567890123", "0.1234567890124", "7", "7.", "70", "-0", "0.0"]
     rows = staged(spark, fd.DC_TAXI, *({"fareamount": f} for f in fares))

@@ -22,7 +22,7 @@ from urbanmove.plans import facts
 from urbanmove.plans.warehouse import FACT_TABLES, Warehouse, days_between, path_missing
 from urbanmove.sources.feeds import FEEDS
 from urbanmove.sources.tables import read_table
-from urbanmove.workspace import materialize, new_run_folder
+from urbanmove.workspace import materialize, new_run_folder, written_once
 
 QUARTER_FIRST = dt.date(2017, 1, 1)
 QUARTER_LAST = dt.date(2017, 3, 31)
@@ -59,9 +59,15 @@ class Feeds:
 def station_history(feeds: Feeds, first=QUARTER_FIRST, last=QUARTER_LAST,
                     dim: DataFrame | None = None) -> DataFrame:
     """Station versions after replaying ``first``..``last``, written to the
-    shared checkpoint folder so later joins read a small, sized table."""
-    return materialize(st.build_history(feeds["dc_bike_stations"], feeds["ny_bike"],
-                                        first, last, dim))
+    shared checkpoint folder so later joins read a small, sized table.
+
+    Candidates are written first: the history reads them several times, and the
+    trips that they come from only once.
+    """
+    stations = feeds["dc_bike_stations"]
+    base = dim if dim is not None else st.empty_dimension(stations.sparkSession)
+    with written_once(st.station_candidates(stations, feeds["ny_bike"], first, last), "candidates") as candidates:
+        return materialize(st.apply_candidates(base, candidates))
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
