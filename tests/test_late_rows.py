@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_city import write_city
+from urbanmove.operators.dedup import payload_digest, payload_groups
 from urbanmove.plans import jobs, late_rows
 from urbanmove.plans.warehouse import FACT_TABLES
 
@@ -81,3 +82,18 @@ def test_refreshed_facts_equal_a_full_load_and_other_days_stay(spark, data_dir):
         gone = before[table] - set(_files(wh, table))
         assert {f.split("date_id=")[1][:10] for f in gone} <= {d.isoformat() for d in days[table]}
     assert 0 < len(days["fact_taxi_trips"]) < 90
+
+
+def test_copies_are_found_without_shuffling_their_payload(spark, city):
+    plan = late_rows.account_for_staged_rows_report(spark, city)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not [line for line in shuffled if "fareamount" in line or "fare_amount" in line]
+
+
+def test_copies_are_equal_in_every_column(spark):
+    """Made-up rows: 1 and 4 are equal, all others differ in a NULL, an empty text or where a text stands."""
+    rows = [(1, "a", None, "b"), (2, None, "a", "b"), (3, "a", "", "b"), (4, "a", None, "b"), (5, "a", "b", None),
+            (6, "ab", None, ""), (7, None, None, None), (8, "-", "a", "b"), (9, "a1:b", None, None)]
+    staged = spark.createDataFrame(rows, "record_id long, x string, y string, z string")
+    found = payload_groups(staged.withColumn("payload", payload_digest(["x", "y", "z"])), ["payload"]).collect()
+    assert sorted((r.record_id, r.copies) for r in found) == [(n, 2 if n == 4 else 1) for n in range(2, 10)]

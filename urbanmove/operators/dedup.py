account_for_staged_rows: match copies by a digest of their payload

Symptom: account_for_staged_rows shuffled over seven times the size of its input and ran out of disk at 0.10 GB.
Evidence: the profiler counts 74 MB of shuffle over 0.01 GB; over 0.10 GB the run was stopped at 730 MB. The plan sends every payload column of all five feeds through two exchanges, once to group copies and once to join them back, and joins taxi and weather rows to the bike facts too.
Fix: Copies are grouped and joined back by a 128-bit digest of their payload columns, and only bike rows are joined to the bike facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1268 -> 1217 s, shuffle 8.41 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 5257 -> 4785 s, shuffle 50.40 -> 22.61 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 14.29 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1357 -> 1311 s, shuffle 8.44 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 537 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
@@ -38,3 +38,13 @@ def payload_groups(df: DataFrame, payload: Sequence[str]) -> DataFrame:
     """
     return df.groupBy(*payload).agg(F.max("record_id").alias("record_id"),
                                      F.count(F.lit(1)).alias("copies"))
+
+
+def payload_digest(payload: Sequence[str]) -> Column:
+    """A 128-bit digest that is the same for rows equal in every payload column.
+
+    Each text goes in with its length and NULL as a mark of its own, so that
+    neither text moved to the next column nor an empty text gives the same digest.
+    """
+    texts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in payload]
+    return F.unhex(F.md5(F.concat(*texts)))

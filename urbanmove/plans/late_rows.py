@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from urbanmove.functions.numbers import integer_id
 from urbanmove.functions.times import event_time
 from urbanmove.operators import stations as st
-from urbanmove.operators.dedup import payload_groups
+from urbanmove.operators.dedup import payload_digest, payload_groups
 from urbanmove.operators.keys import fact_id
 from urbanmove.plans import facts
 from urbanmove.plans.jobs import (QUARTER_FIRST, QUARTER_LAST, Feeds, day_counts, load_days, new_warehouse,
@@ -46,21 +45,25 @@ def account_for_staged_rows(q: QuarterFacts) -> DataFrame:
     """
     def rows(feed: fd.Feed) -> DataFrame:
         same = ["location", "date_time"] if feed is fd.WEATHER else feed.columns
+        # Copies find each other by a digest, so that no payload is shuffled.
+        staged = q.feeds[feed.name].select(
+            F.lit(feed.name).alias("feed"), "record_id", payload_digest(same).alias("payload"),
+            event_time(feed).cast("date").alias("day"), fact_id(F.col("record_id"), feed.source_id).alias("id"))
         # Only repeated rows are looked up, so the many copies of one row never meet in a task.
-        copies = (payload_groups(q.feeds[feed.name], same).where("copies > 1")
-                  .select(F.col("record_id").alias("latest"), *[F.col(c).alias(f"same_{c}") for c in same]))
-        equal = reduce(operator.and_, (F.col(c).eqNullSafe(F.col(f"same_{c}")) for c in same))
-        return q.feeds[feed.name].join(copies, equal, "left").select(
-            F.lit(feed.name).alias("feed"), "record_id", "latest", event_time(feed).cast("date").alias("day"),
-            fact_id(F.col("record_id"), feed.source_id).alias("id"))
+        copies = (payload_groups(staged, ["payload"]).where("copies > 1")
+                  .select("payload", F.col("record_id").alias("latest")))
+        return staged.join(copies, "payload", "left").drop("payload")
 
+    bikes = SOURCES["fact_bike_trips"]
     rides = q.bike.select("id", F.lit(True).alias("has_fact"))
+    trips = _union(rows(feed) for feed in fd.TIMED_FEEDS if feed.name in bikes).join(rides, "id", "left")
+    others = _union(rows(feed) for feed in fd.TIMED_FEEDS if feed.name not in bikes)
     outcome = (F.when(F.col("day").isNull(), "unreadable")
                .when(~_in_range(F.col("day"), q.first, q.last), "outside")
                .when(F.col("latest") > F.col("record_id"), "replaced")
-               .when(F.col("feed").isin(*SOURCES["fact_bike_trips"]) & F.col("has_fact").isNull(), "no_station")
+               .when(F.col("feed").isin(*bikes) & F.col("has_fact").isNull(), "no_station")
                .otherwise("loaded"))
-    return (_union(map(rows, fd.TIMED_FEEDS)).join(rides, "id", "left").withColumn("outcome", outcome)
+    return (trips.unionByName(others, allowMissingColumns=True).withColumn("outcome", outcome)
             .select("feed", "record_id", "outcome",
                     F.when(F.col("outcome") == "replaced", F.col("latest")).alias("replaced_by")))
 
