@@ -97,3 +97,11 @@ def test_copies_are_equal_in_every_column(spark):
     staged = spark.createDataFrame(rows, "record_id long, x string, y string, z string")
     found = payload_groups(staged.withColumn("payload", payload_digest(["x", "y", "z"])), ["payload"]).collect()
     assert sorted((r.record_id, r.copies) for r in found) == [(n, 2 if n == 4 else 1) for n in range(2, 10)]
+
+
+def test_late_rows_are_searched_once(spark, city, monkeypatch):
+    searches, search = [], late_rows.late_days
+    monkeypatch.setattr(late_rows, "late_days", lambda *args: searches.append(search(*args)) or searches[-1])
+    late_rows.refresh_after_late_rows_report(spark, city, cutoff="2017-02-03 00:00:00+00:00")
+    plan, = [s._jdf.queryExecution().executedPlan().toString() for s in searches]
+    assert plan.count("FileScan") == 5

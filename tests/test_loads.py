@@ -90,3 +90,19 @@ def test_replacing_a_long_range_empties_days_without_rows(spark):
     wh.replace_days("fact_weather", readings(days[3:8]), days[2], days[-2])
     stored = sorted(r[0] for r in wh.read("fact_weather").select("date_id").collect())
     assert stored == [*days[:2], *days[3:8], days[-1]]
+
+
+def test_replacing_days_looks_up_only_days_without_rows(spark, monkeypatch):
+    wh, days = jobs.new_warehouse(spark), [dt.date(2017, 1, n) for n in (1, 2, 3)]
+
+    def trips(kept):
+        return spark.createDataFrame([{"id": n, "date_id": day} for n, day in enumerate(kept)], wh.schema_of("fact_bike_trips"))
+
+    wh.replace_days("fact_bike_trips", trips(days), days[0], days[-1])
+    looked_up, read = [], wh.read
+    monkeypatch.setattr(wh, "read", lambda table: looked_up.append(table) or read(table))
+    wh.replace_days("fact_bike_trips", trips(days), days[0], days[-1])
+    wh.replace_days("fact_bike_trips", trips(days[:1]), days[0], days[-1], only=days[:1])
+    assert not looked_up
+    wh.replace_days("fact_bike_trips", trips(days[:1]), days[0], days[-1], only=days[:2])
+    assert looked_up and sorted(r.date_id for r in read("fact_bike_trips").collect()) == [days[0], days[2]]

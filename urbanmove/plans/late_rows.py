@@ -70,12 +70,12 @@ def account_for_staged_rows(q: QuarterFacts) -> DataFrame:
 
 def late_days(feeds: Feeds, cutoff: str, first, last) -> DataFrame:
     """``table_name`` and ``date_id`` of the range for which rows were staged from ``cutoff`` on."""
-    def days(table: str, name: str) -> DataFrame:
-        return (feeds[name].where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp"))
-                .select(F.lit(table).alias("table_name"), event_time(fd.FEEDS[name]).cast("date").alias("date_id")))
+    def days(feed: fd.Feed) -> DataFrame:
+        tables = F.array(*[F.lit(table) for table, names in SOURCES.items() if feed.name in names])
+        return (feeds[feed.name].where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp"))
+                .select(F.explode(tables).alias("table_name"), event_time(feed).cast("date").alias("date_id")))
 
-    every = _union(days(table, name) for table, names in SOURCES.items() for name in names)
-    return every.where(_in_range(F.col("date_id"), first, last)).distinct()
+    return _union(map(days, fd.TIMED_FEEDS)).where(_in_range(F.col("date_id"), first, last)).distinct()
 
 
 def _station_days(dim: DataFrame, first, last) -> DataFrame:
@@ -106,16 +106,20 @@ def days_with_other_stations(feeds: Feeds, before: DataFrame, after: DataFrame,
     return used.join(changed, ["feed", "place", "date_id"], "left_semi").select("date_id").distinct()
 
 
-def refresh_after_late_rows(wh: Warehouse, feeds: Feeds, cutoff: str, first, last) -> dict[str, set[dt.date]]:
+def refresh_after_late_rows(wh: Warehouse, feeds: Feeds, cutoff: str, first, last,
+                            late: DataFrame | None = None) -> dict[str, set[dt.date]]:
     """Bring a warehouse that holds the rows staged before ``cutoff`` up to date with all of ``feeds``.
 
     ``first`` to ``last`` is the range that the warehouse holds.  Only days that
     late rows can change are written: their own, and for bike trips those whose
     stations look different once the station history includes the late rows.
+    ``late`` gives the result of ``late_days`` where it is already at hand.
     Returns the days written per fact table.
     """
     changed: dict[str, set[dt.date]] = {table: set() for table in SOURCES}
-    for row in late_days(feeds, cutoff, first, last).collect():
+    if late is None:
+        late = late_days(feeds, cutoff, first, last)
+    for row in late.collect():
         changed[row["table_name"]].add(row["date_id"])
     stations = station_history(feeds, first, last)
     changed["fact_bike_trips"] |= {row["date_id"] for row in days_with_other_stations(
@@ -143,7 +147,8 @@ def refresh_after_late_rows_report(spark: SparkSession, source_dir: str, cutoff:
     wh = new_warehouse(spark)
     load_days(wh, early, first, last)
     before = materialize(day_counts(wh, first, last), "rows-before")
-    refresh_after_late_rows(wh, feeds, cutoff, first, last)
+    late = materialize(late_days(feeds, cutoff, first, last), "late-days")
+    refresh_after_late_rows(wh, feeds, cutoff, first, last, late)
     key = ["table_name", "date_id"]
-    return (late_days(feeds, cutoff, first, last).join(before.withColumnRenamed("rows", "rows_before"), key)
+    return (late.join(before.withColumnRenamed("rows", "rows_before"), key)
             .join(day_counts(wh, first, last).withColumnRenamed("rows", "rows_after"), key))
