@@ -99,6 +99,19 @@ def test_changes_between_warehouses(spark, feeds, sound):
     assert found["fact_weather", DAY] == (2, 0, 0)
 
 
+def test_locations_of_both_warehouses_meet_their_trips_in_one_join(spark):
+    old, new = jobs.new_warehouse(spark), jobs.new_warehouse(spark)
+    for wh, trip_city in ((old, 1), (new, 2)):
+        # Trip 7 is stored twice and is another trip in each warehouse; no trip has the id 8 or NULL.
+        for table, rows in (("fact_taxi_trips", [{"id": 7, "city_id": c, "staging_record_id": 1} for c in (trip_city, 3)]),
+                            ("fact_taxi_trip_locations", [{"taxi_trip_id": t} for t in (7, 8, None)])):
+            stored = spark.createDataFrame([row | {"date_id": DAY} for row in rows], wh.schema_of(table))
+            wh.replace_days(table, stored, DAY, DAY)
+    assert _compared(old, new)["fact_taxi_trip_locations", DAY] == (2, 1, 1)
+    plan = compare_warehouses(old, new)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join LeftOuter" in line and "taxi_trip_id" in line for line in plan.splitlines()) == 1
+
+
 def test_counts_add_up_to_both_tables(spark, data_dir):
     feeds = jobs.Feeds.from_folder(spark, f"{data_dir}/odd")
     part = jobs.Feeds({name: rows.where("record_id % 5 > 0") for name, rows in feeds.frames.items()})

@@ -77,29 +77,54 @@ def check_warehouse(wh: Warehouse) -> DataFrame:
     return _broken_dimension_links(wh).unionByName(_broken_trip_links(wh))
 
 
-def _by_lineage(wh: Warehouse, table: str) -> DataFrame:
-    """A fact table's rows without ids that only mean something inside their warehouse.
+def _sides(old: Warehouse, new: Warehouse, read) -> DataFrame:
+    """What ``read`` returns for both warehouses, with the side that each row is from."""
+    return _stacked([read(wh).withColumns({"in_old": F.lit(side), "in_new": F.lit(1 - side)})
+                     for wh, side in ((old, 1), (new, 0))])
+
+
+def _translated(rows: DataFrame, column: str) -> DataFrame:
+    """``column`` as its ``meaning``, or as itself where it leads nowhere."""
+    return (rows.withColumn(column, F.struct("meaning", F.when(F.col("meaning").isNull(), F.col(column)).alias("id")))
+            .drop("meaning"))
+
+
+def _bike_trips(wh: Warehouse) -> DataFrame:
+    """Bike trips whose station ids are replaced by the stations' natural keys."""
+    rows, versions = wh.read("fact_bike_trips").drop("id"), broadcast_if_small(wh.read("dim_bike_station"))
+    for column in ("start_station_id", "end_station_id"):
+        # One row per id, so that a damaged table with repeated ids adds no rows.
+        meaning = versions.groupBy(F.col("id").alias(column)).agg(
+            F.min(F.struct("source_system_id", "source_system_object_id")).alias("meaning"))
+        rows = _translated(rows.join(meaning, column, "left"), column)
+    return rows
+
+
+def _trip_locations(old: Warehouse, new: Warehouse) -> DataFrame:
+    """Locations of both sides whose trip ids are replaced by the trips' city and staging record.
+
+    One join serves both sides.  It brings the old and the new row of a trip into
+    one task, where equal ones are combined before they are shuffled by content.
+    """
+    trip = F.struct("city_id", "staging_record_id")
+    trips = _sides(old, new, lambda wh: wh.read("fact_taxi_trips").select("id", "city_id", "staging_record_id"))
+    meanings = trips.groupBy(F.col("id").alias("taxi_trip_id")).agg(
+        F.min(F.when(F.col("in_old") == 1, trip)).alias("old_trip"), F.min(F.when(F.col("in_new") == 1, trip)).alias("new_trip"))
+    rows = _sides(old, new, lambda wh: wh.read("fact_taxi_trip_locations").drop("id")).join(meanings, "taxi_trip_id", "left")
+    meaning = F.when(F.col("in_old") == 1, F.col("old_trip")).otherwise(F.col("new_trip"))
+    return _translated(rows.withColumn("meaning", meaning).drop("old_trip", "new_trip"), "taxi_trip_id")
+
+
+def _by_lineage(old: Warehouse, new: Warehouse, table: str) -> DataFrame:
+    """A fact table's rows of both sides without ids that only mean something inside their warehouse.
 
     The row's own id goes.  A station id becomes the station's natural key and a
     location's trip id the city and staging record of its trip.  An id that leads
     nowhere stands for itself.
     """
-    rows = wh.read(table).drop("id")
     if table == "fact_taxi_trip_locations":
-        targets = {"taxi_trip_id": (wh.read("fact_taxi_trips"), ["city_id", "staging_record_id"])}
-    elif table == "fact_bike_trips":
-        versions = broadcast_if_small(wh.read("dim_bike_station"))
-        key = ["source_system_id", "source_system_object_id"]
-        targets = {"start_station_id": (versions, key), "end_station_id": (versions, key)}
-    else:
-        return rows
-    for column, (target, key) in targets.items():
-        # One row per id, so that a damaged table with repeated ids adds no rows.
-        meaning = target.groupBy(F.col("id").alias(column)).agg(F.min(F.struct(*key)).alias("meaning"))
-        rows = (rows.join(meaning, column, "left")
-                .withColumn(column, F.struct("meaning", F.when(F.col("meaning").isNull(), F.col(column)).alias("id")))
-                .drop("meaning"))
-    return rows
+        return _trip_locations(old, new)
+    return _sides(old, new, _bike_trips if table == "fact_bike_trips" else lambda wh: wh.read(table).drop("id"))
 
 
 def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
@@ -112,9 +137,7 @@ def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
     """
     parts = []
     for table in FACT_TABLES:
-        sides = [_by_lineage(wh, table).withColumns({"in_old": F.lit(side), "in_new": F.lit(1 - side)})
-                 for wh, side in ((old, 1), (new, 0))]
-        both = _stacked(sides)
+        both = _by_lineage(old, new, table)
         content = [c for c in both.columns if c not in ("in_old", "in_new")]
         rows = both.groupBy(*content).agg(F.sum("in_old").alias("old"), F.sum("in_new").alias("new"))
         shared = F.least("old", "new")
